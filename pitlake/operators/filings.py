@@ -165,3 +165,93 @@ def approx_distinct_filers(filings: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("cik", rsd).cast("bigint").alias("n_filers"),
         F.count(F.lit(1)).alias("n_facts"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the queries above return.
+
+PREFERRED_UNITS_SQL = """
+SELECT cik, tag,
+       CASE min(CASE unit WHEN 'USD' THEN 0 WHEN 'shares' THEN 1 WHEN 'USD/shares' THEN 2 END)
+            WHEN 0 THEN 'USD' WHEN 1 THEN 'shares' ELSE 'USD/shares' END AS unit
+FROM xbrl_facts
+WHERE taxonomy = 'us-gaap' AND unit IN ('USD', 'shares', 'USD/shares')
+GROUP BY cik, tag
+"""
+
+FILTERED_FILINGS_SQL = f"""
+WITH pu AS ({PREFERRED_UNITS_SQL})
+SELECT f.cik, f.tag, f.unit, f.list_pos, f.period_start, f.period_end, f.value, f.form, f.filed
+FROM xbrl_facts f JOIN pu ON f.cik = pu.cik AND f.tag = pu.tag AND f.unit = pu.unit
+WHERE f.taxonomy = 'us-gaap' AND f.form IN ('10-Q', '10-K') AND f.filed IS NOT NULL AND f.period_end IS NOT NULL
+"""
+
+LATEST_FILINGS_SQL = f"""
+WITH ff AS ({FILTERED_FILINGS_SQL}),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY cik, tag, period_end, form
+                               ORDER BY filed DESC, list_pos DESC, value DESC NULLS LAST) AS rn
+  FROM ff)
+SELECT cik, tag, period_end, form, filed, value, unit, list_pos FROM r WHERE rn = 1
+"""
+
+ALIAS_RESOLUTION_SQL = f"""
+WITH lf AS ({LATEST_FILINGS_SQL}),
+c AS (SELECT DISTINCT lf.cik, m.metric, m.tag, m.priority FROM lf JOIN metric_tags m ON lf.tag = m.tag),
+r AS (SELECT *, row_number() OVER (PARTITION BY cik, metric ORDER BY priority, tag) AS rn FROM c)
+SELECT cik, metric, tag, CAST(priority AS INTEGER) AS priority FROM r WHERE rn = 1
+"""
+
+_PIVOT = ",\n       ".join(f"max(value) FILTER (WHERE metric = '{m}') AS {m}" for m in METRICS)
+
+FUNDAMENTALS_PANEL_SQL = f"""
+WITH lf AS ({LATEST_FILINGS_SQL}),
+ar AS ({ALIAS_RESOLUTION_SQL}),
+facts AS (SELECT lf.cik, ar.metric, lf.filed, lf.period_end, lf.form, lf.value
+          FROM lf JOIN ar ON lf.cik = ar.cik AND lf.tag = ar.tag),
+wide AS (SELECT cik, filed AS filing_date, period_end, form,
+       {_PIVOT}
+       FROM facts GROUP BY cik, filed, period_end, form),
+req AS (SELECT DISTINCT ticker, cik AS cik_text, TRY_CAST(cik AS BIGINT) AS cik_num
+        FROM facts_requests WHERE status = 200)
+SELECT req.ticker, lpad(req.cik_text, CAST(greatest(length(req.cik_text), 10) AS INTEGER), '0') AS cik,
+       wide.filing_date, wide.period_end, wide.form, {", ".join("wide." + m for m in METRICS)}
+FROM wide JOIN req ON wide.cik = req.cik_num
+"""
+
+MISSING_FUNDAMENTALS_SQL = f"""
+WITH p AS ({FUNDAMENTALS_PANEL_SQL})
+SELECT DISTINCT r.ticker, r.cik, 'no fundamentals' AS reason
+FROM facts_requests r
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.ticker = r.ticker AND p.cik = r.cik)
+"""
+
+RESTATEMENTS_SQL = f"""
+WITH ff AS ({FILTERED_FILINGS_SQL}),
+g AS (
+  SELECT cik, tag, unit, period_start, period_end,
+         min({{'f': filed, 'p': list_pos}}) AS first_key, max({{'f': filed, 'p': list_pos}}) AS last_key,
+         count(DISTINCT filed) AS n_filings
+  FROM ff GROUP BY cik, tag, unit, period_start, period_end),
+firsts AS (
+  SELECT g.*, a.value AS first_value, b.value AS last_value
+  FROM g
+  JOIN ff a ON a.cik = g.cik AND a.tag = g.tag AND a.unit = g.unit
+           AND a.period_start IS NOT DISTINCT FROM g.period_start AND a.period_end = g.period_end
+           AND a.filed = g.first_key.f AND a.list_pos = g.first_key.p
+  JOIN ff b ON b.cik = g.cik AND b.tag = g.tag AND b.unit = g.unit
+           AND b.period_start IS NOT DISTINCT FROM g.period_start AND b.period_end = g.period_end
+           AND b.filed = g.last_key.f AND b.list_pos = g.last_key.p)
+SELECT DISTINCT cik, tag, unit, period_start, period_end, first_key.f AS first_filed, first_value,
+       last_key.f AS last_filed, last_value, CAST(n_filings AS BIGINT) AS n_filings
+FROM firsts
+WHERE first_value IS NOT NULL AND last_value IS NOT NULL AND first_value <> last_value
+"""
+
+FILING_LAG_SQL = f"""
+WITH ff AS ({FILTERED_FILINGS_SQL}),
+rep AS (SELECT cik, form, period_end, min(filed) AS first_filed FROM ff GROUP BY cik, form, period_end),
+lags AS (SELECT cik, form, CAST(first_filed - period_end AS INTEGER) AS lag FROM rep)
+SELECT cik, form, CAST(count(*) AS BIGINT) AS n_reports, CAST(min(lag) AS INTEGER) AS min_lag,
+       CAST(max(lag) AS INTEGER) AS max_lag, CAST(quantile_cont(CAST(lag AS DOUBLE), 0.5) AS DOUBLE) AS median_lag
+FROM lags GROUP BY cik, form
+"""

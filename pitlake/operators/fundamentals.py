@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlake.operators.filings import FUNDAMENTALS_PANEL_SQL
 from pitlake.schemas import METRICS
 
 
@@ -74,3 +75,46 @@ def ttm_fundamentals(periods: DataFrame, ttm_metrics, metrics=METRICS, n_periods
         F.col("last.period_end").alias("period_end"), F.col("last.form").alias("form"), "cik",
         *[F.last(m, ignorenulls=True).over(fill).alias(m) for m in metrics],
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the queries above return.
+
+_ORDER = "{'fd': filing_date, 'fm': form, 'ck': cik}"
+
+PERIOD_COLLAPSE_SQL = f"""
+WITH p AS ({FUNDAMENTALS_PANEL_SQL})
+SELECT ticker, period_end, max({_ORDER}).fd AS filing_date, max({_ORDER}).fm AS form, max({_ORDER}).ck AS cik,
+       {", ".join(f"arg_max({m}, {_ORDER}) FILTER (WHERE {m} IS NOT NULL) AS {m}" for m in METRICS)}
+FROM p WHERE ticker IS NOT NULL
+GROUP BY ticker, period_end
+"""
+
+
+def _trailing_sum_sql(m: str) -> str:
+    """Sum of the non-NULL values over the current and three previous periods, oldest first."""
+    lags = [f"lag({m}, {k}) OVER w" for k in (3, 2, 1)] + [m]
+    total = f"coalesce({lags[0]}, 0.0)"
+    for x in lags[1:]:
+        total = f"({total} + coalesce({x}, 0.0))"
+    present = " OR ".join(f"{x} IS NOT NULL" for x in lags)
+    return (
+        f"CASE WHEN (SELECT coalesce(bool_or(ttm), false) FROM metric_tags WHERE metric = '{m}') "
+        f"THEN CASE WHEN {present} THEN {total} END ELSE {m} END AS {m}"
+    )
+
+
+TTM_FUNDAMENTALS_SQL = f"""
+WITH pc AS ({PERIOD_COLLAPSE_SQL}),
+summed AS (
+  SELECT ticker, period_end, filing_date, form, cik, {", ".join(_trailing_sum_sql(m) for m in METRICS)}
+  FROM pc WINDOW w AS (PARTITION BY ticker ORDER BY period_end)),
+by_filing AS (
+  SELECT ticker, filing_date, max({{'pe': period_end, 'fm': form}}) AS last,
+         arg_max(cik, period_end) FILTER (WHERE cik IS NOT NULL) AS cik,
+         {", ".join(f"arg_max({m}, period_end) FILTER (WHERE {m} IS NOT NULL) AS {m}" for m in METRICS)}
+  FROM summed GROUP BY ticker, filing_date)
+SELECT ticker, filing_date, last.pe AS period_end, last.fm AS form, cik,
+       {", ".join(f"last_value({m} IGNORE NULLS) OVER f AS {m}" for m in METRICS)}
+FROM by_filing
+WINDOW f AS (PARTITION BY ticker ORDER BY filing_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

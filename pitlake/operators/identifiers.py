@@ -113,3 +113,15 @@ def symbol_translation(crosswalk: DataFrame) -> DataFrame:
         back.alias("round_trip"),
         (~F.col("ticker").eqNullSafe(back)).alias("changed"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the queries above return.
+
+REGISTRY_ENTRIES_SQL = """
+SELECT entry_key, ticker,
+       lpad(CAST(cik_str AS VARCHAR), CAST(greatest(length(CAST(cik_str AS VARCHAR)), 10) AS INTEGER), '0') AS cik,
+       title AS company_name
+FROM id_registry
+"""
+
+FALLBACK_IDS_SQL = "SELECT ticker, cik FROM id_fallback"

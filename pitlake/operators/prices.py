@@ -43,8 +43,21 @@ def vendor_prices(bars: DataFrame, universe: DataFrame) -> DataFrame:
     return best.select("date", "ticker", *[F.col(f"b.{c}").alias(c) for c in BAR_VALUES])
 
 
+def priced_tickers(bars: DataFrame) -> DataFrame:
+    """Tickers (our spelling) with at least one bar that has a close.
+
+    The same ticker set as :func:`vendor_prices` output for universe tickers,
+    without resolving duplicate bars.
+    """
+    return bars.where(F.col("close").isNotNull()).select(from_vendor_symbol("vendor_ticker").alias("ticker")).distinct()
+
+
 def missing_prices(universe: DataFrame, prices: DataFrame, reason: str = NO_FIRST_SOURCE) -> DataFrame:
-    """Universe tickers without a single usable bar (partial gaps are not reported)."""
+    """Universe tickers without a single usable bar (partial gaps are not reported).
+
+    ``prices`` is any table with a ``ticker`` column: the vendor prices or
+    just their ticker set.
+    """
     have = prices.select("ticker").distinct()
     return (
         universe.where(F.col("ticker").isNotNull())
@@ -141,3 +154,41 @@ def duplicate_price_keys(bars: DataFrame) -> DataFrame:
         .where(F.col("n_rows") > 1)
         .select("vendor_ticker", "date", F.col("n_rows").cast("bigint"), F.col("n_distinct").cast("bigint"))
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the queries above return.
+
+BACKFILL_BARS_SQL = """
+WITH ok AS (
+  SELECT request_id, replace(ticker, '-', '.') AS ticker, body
+  FROM backfill_responses WHERE status = 200 AND ltrim(body) LIKE '[%'),
+e AS (
+  SELECT request_id, ticker,
+         unnest(from_json(body, '[{"date":"VARCHAR","open":"DOUBLE","high":"DOUBLE","low":"DOUBLE","close":"DOUBLE","volume":"DOUBLE","adjClose":"DOUBLE"}]')) AS b
+  FROM ok)
+SELECT request_id, ticker, CAST(try_strptime(substr(b.date, 1, 10), '%Y-%m-%d') AS DATE) AS date,
+       b.open AS open, b.high AS high, b.low AS low, b.close AS close, b.adjClose AS adj_close, b.volume AS volume
+FROM e
+"""
+
+DUPLICATE_PRICE_KEYS_SQL = """
+WITH per_row AS (
+  SELECT vendor_ticker, date, open, high, low, close, adj_close, volume, dividends, stock_splits, loaded_at,
+         count(*) AS copies
+  FROM price_bars
+  GROUP BY vendor_ticker, date, open, high, low, close, adj_close, volume, dividends, stock_splits, loaded_at)
+SELECT vendor_ticker, date, CAST(sum(copies) AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_distinct
+FROM per_row GROUP BY vendor_ticker, date HAVING sum(copies) > 1
+"""
+
+LATEST_BARS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY vendor_ticker, date
+    ORDER BY loaded_at DESC, close DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
+             low DESC NULLS LAST, adj_close DESC NULLS LAST, volume DESC NULLS LAST,
+             dividends DESC NULLS LAST, stock_splits DESC NULLS LAST) AS rn
+  FROM price_bars)
+SELECT vendor_ticker, date, open, high, low, close, adj_close, volume, dividends, stock_splits, loaded_at
+FROM r WHERE rn = 1
+"""

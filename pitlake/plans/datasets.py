@@ -26,6 +26,7 @@ from pitlake.operators import pages as pg
 from pitlake.operators import prices as pr
 from pitlake.operators import quality as qa
 from pitlake.schemas import SPAN_END, SPAN_START
+from pitlake.session import checkpoint_root
 from pitlake.sources.html import html_tables
 from pitlake.sources.tables import Tables
 
@@ -40,17 +41,33 @@ class Datasets:
         start: _dt.date = SPAN_START,
         end: _dt.date = SPAN_END,
         prices_override: DataFrame | None = None,
+        materialize: bool = True,
     ):
         self.spark = spark
         self.raw = Tables(spark, data_dir)
         self.start = start
         self.end = end
         self._prices_override = prices_override
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Write a small, often reused table to the shared checkpoint folder once.
+
+        The reference tables parsed from pages (member list, change log,
+        crosswalk, membership spans) are a few rows per company but feed a
+        dozen later steps; without this every consumer would re-parse the
+        pages.  ``checkpoint`` is reliable: the files survive the loss of an
+        executor and the lineage is cut.
+        """
+        if not self.materialize:
+            return df
+        checkpoint_root(self.spark)
+        return df.checkpoint(eager=True)
 
     # pages -----------------------------------------------------------------
     @cached_property
     def html_tables(self) -> DataFrame:
-        return html_tables(self.raw.listing_pages)
+        return self._keep(html_tables(self.raw.listing_pages))
 
     @cached_property
     def table_headers(self) -> DataFrame:
@@ -62,11 +79,13 @@ class Datasets:
 
     @cached_property
     def constituents(self) -> DataFrame:
-        return pg.constituents_from_pages(self.html_tables, self.table_headers, self.matched_tables)
+        return self._keep(pg.constituents_from_pages(self.html_tables, self.table_headers, self.matched_tables))
 
     @cached_property
     def changes(self) -> DataFrame:
-        return pg.changes_from_pages(self.html_tables, self.table_headers, self.matched_tables, self.start, self.end)
+        return self._keep(
+            pg.changes_from_pages(self.html_tables, self.table_headers, self.matched_tables, self.start, self.end)
+        )
 
     # ids -------------------------------------------------------------------
     @cached_property
@@ -83,7 +102,9 @@ class Datasets:
 
     @cached_property
     def crosswalk(self) -> DataFrame:
-        return ids.id_crosswalk(self.constituents, self.changes, self.raw.id_registry, self.raw.id_fallback)
+        return self._keep(
+            ids.id_crosswalk(self.constituents, self.changes, self.raw.id_registry, self.raw.id_fallback)
+        )
 
     @cached_property
     def unresolved_ids(self) -> DataFrame:
@@ -92,7 +113,7 @@ class Datasets:
     # membership and events ---------------------------------------------------
     @cached_property
     def spans(self) -> DataFrame:
-        return mb.membership_spans(self.constituents.select("ticker"), self.changes, self.start, self.end)
+        return self._keep(mb.membership_spans(self.constituents.select("ticker"), self.changes, self.start, self.end))
 
     @cached_property
     def membership(self) -> DataFrame:
@@ -101,7 +122,7 @@ class Datasets:
 
     @cached_property
     def universe(self) -> DataFrame:
-        return mb.entity_universe(self.spans, self.crosswalk)
+        return self._keep(mb.entity_universe(self.spans, self.crosswalk))
 
     @cached_property
     def corporate_events(self) -> DataFrame:
@@ -112,9 +133,14 @@ class Datasets:
     def vendor_prices(self) -> DataFrame:
         return pr.vendor_prices(self.raw.price_bars, self.universe)
 
+    @cached_property
+    def priced_tickers(self) -> DataFrame:
+        """Tickers with at least one usable bar: the ticker set of ``vendor_prices``."""
+        return pr.priced_tickers(self.raw.price_bars)
+
     @cached_property
     def missing_prices(self) -> DataFrame:
-        return pr.missing_prices(self.universe, self.vendor_prices)
+        return pr.missing_prices(self.universe, self.priced_tickers)
 
     @cached_property
     def price_table(self) -> DataFrame:
@@ -123,7 +149,9 @@ class Datasets:
 
     @cached_property
     def pending_backfill(self) -> DataFrame:
-        return pr.pending_backfill(self.missing_prices, self.price_table)
+        if self._prices_override is None:
+            return pr.pending_backfill(self.missing_prices, self.priced_tickers)
+        return pr.pending_backfill(self.missing_prices, self._prices_override)
 
     @cached_property
     def backfill_bars(self) -> DataFrame:
