@@ -67,7 +67,7 @@ def _window_total(c: F.Column, n: int) -> F.Column:
     """
     newest_first = _desc()
     tail = F.sum(c).over(newest_first.rowsBetween(Window.unboundedPreceding, 0))
-    whole = F.sum(c).over(Window.partitionBy("ticker"))
+    whole = F.sum(c).over(newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return F.coalesce(F.lead(tail, n - 1).over(newest_first), whole) - F.coalesce(
         F.lag(tail, 1).over(newest_first), F.lit(0)
     )
