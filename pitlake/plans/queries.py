@@ -57,6 +57,14 @@ def changes_from_pages(spark, data_dir):
     return _d(spark, data_dir).changes
 
 
+def unmatched_pages(spark, data_dir):
+    """Fetched pages without a member-list or change-log table: the parse report of the page steps."""
+    from pitlake.operators.pages import unmatched_pages as unmatched
+
+    m = _d(spark, data_dir).matched_tables
+    return unmatched(m, "members").unionByName(unmatched(m, "changes"))
+
+
 # ids ----------------------------------------------------------------------------
 
 
