@@ -12,7 +12,9 @@ import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType
+from pyspark.sql.types import DoubleType, FloatType
+
+from pitlake.session import materialize
 
 VALID_COLUMNS = [
     "date", "ticker", "close", "adj_close", "market_cap", "pe_ratio", "pb_ratio",
@@ -96,23 +98,42 @@ def sector_performance(rebased: DataFrame, valid: DataFrame) -> DataFrame:
 
 
 def feature_correlations(valid: DataFrame, columns=CORRELATION_COLUMNS) -> DataFrame:
-    """Pearson r for every ordered pair over rows where both are present, in one aggregate."""
-    pairs = []
-    aggs = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            name = f"p{i}_{j}"
-            ya, xb = F.col(a), F.col(b)
-            sxy = F.regr_sxy(ya, xb)
-            sxx = F.regr_sxx(ya, xb)
-            syy = F.regr_syy(ya, xb)
-            n = F.regr_count(ya, xb)
-            r = F.when((n >= 2) & (sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy)))
-            aggs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r"), n.alias("n")).alias(name))
-            pairs.append(name)
-    one = valid.agg(*aggs)
-    return one.select(F.inline(F.array(*[F.col(p) for p in pairs]))).select(
-        "col_a", "col_b", F.least(F.greatest("r", F.lit(-1.0)), F.lit(1.0)).alias("r"), F.col("n").cast("bigint")
+    """Pearson r for every ordered pair over rows where both are present.
+
+    Each row becomes one ``(pair, x, y)`` row per unordered pair; four
+    aggregates per pair are combined map-side, so the shuffle carries one row
+    per pair and task.  The mirrored pairs are added at the end.
+    """
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    long = valid.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("x"), F.col(b).alias("y"))
+                    for a, b in pairs
+                ]
+            )
+        )
+    ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    sums = long.groupBy("col_a", "col_b").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
+    )
+    listed = valid.sparkSession.createDataFrame(
+        [(a, b, a2, b2) for a, b in pairs for a2, b2 in {(a, b), (b, a)}],
+        "col_a string, col_b string, out_a string, out_b string",
+    )
+    r = F.when(
+        (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+        F.least(F.greatest(F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))), F.lit(-1.0)), F.lit(1.0)),
+    )
+    return listed.join(F.broadcast(sums), ["col_a", "col_b"], "left").select(
+        F.col("out_a").alias("col_a"),
+        F.col("out_b").alias("col_b"),
+        r.alias("r"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
     )
 
 
@@ -213,8 +234,8 @@ def exact_order_statistics(long: DataFrame, wanted: DataFrame, salt: F.Column, p
         .sortWithinPartitions("key", "v", "_salt")
         .withColumn("_id", F.monotonically_increasing_id())
         .select("key", "v", F.shiftright("_id", 33).alias("_pid"), (F.col("_id").bitwiseAND((1 << 33) - 1)).alias("_idx"))
-        .persist()
     )
+    ranged = materialize(ranged)
     slices = ranged.groupBy("key", "_pid").agg(F.min("_idx").alias("_start"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("key").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -228,14 +249,19 @@ def summary_statistics(features: DataFrame, columns: list[str] | None = None, pa
     """Count, mean, sample deviation, min, interpolated quartiles and max of every double column.
 
     Quartiles interpolate between order statistics at position ``p * (n - 1)``.
+    The values are written once to the shared checkpoint folder in long form
+    (column, value), so the feature plan runs once for the moments, the
+    range bounds and the ranking.
     """
     cols = columns or _numeric_columns(features)
     spark = features.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    long = features.select(
-        F.xxhash64("ticker", "date").alias("_row"),
-        F.inline(F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("double").alias("v")) for c in cols])),
-    ).where(F.col("v").isNotNull())
+    long = materialize(
+        features.select(
+            F.xxhash64("ticker", "date").alias("_row"),
+            F.inline(F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("double").alias("v")) for c in cols])),
+        ).where(F.col("v").isNotNull())
+    )
     moments = long.groupBy("key").agg(
         F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"), F.max("v").alias("max"),

@@ -26,7 +26,7 @@ from pitlake.operators import pages as pg
 from pitlake.operators import prices as pr
 from pitlake.operators import quality as qa
 from pitlake.schemas import SPAN_END, SPAN_START
-from pitlake.session import checkpoint_root
+from pitlake.session import materialize
 from pitlake.sources.html import html_tables
 from pitlake.sources.tables import Tables
 
@@ -61,8 +61,7 @@ class Datasets:
         """
         if not self.materialize:
             return df
-        checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
+        return materialize(df)
 
     # pages -----------------------------------------------------------------
     @cached_property

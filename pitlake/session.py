@@ -63,3 +63,13 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path) if not path.startswith("/") else path
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return the reloaded table.
+
+    The result reads from reliable files: losing an executor later does not
+    recompute the plan, and the lineage is cut.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

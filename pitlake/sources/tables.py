@@ -47,8 +47,11 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
-            return read_table(self.spark, self.data_dir, name)
+            if name not in self._read:
+                self._read[name] = read_table(self.spark, self.data_dir, name)
+            return self._read[name]
         raise AttributeError(name)
