@@ -9,13 +9,19 @@ spanned cell's text repeats in every slot it covers.  Everything after that
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 from typing import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The page parser travels with the task (pickled by value), so executors need
+# no installed copy of this package to run it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 HTML_TABLE_SCHEMA = "page_id bigint, table_no int, row_no int, is_header boolean, cells array<string>"
 
 _ROW_GROUPS = ("thead", "tbody", "tfoot")
