@@ -35,7 +35,8 @@ def vendor_prices(bars: DataFrame, universe: DataFrame) -> DataFrame:
     of one key the latest ``loaded_at`` wins, then the greatest close; exact
     repeats collapse.  Bars outside the study span are kept.
     """
-    tickers = universe.select("ticker").where(F.col("ticker").isNotNull()).distinct()
+    # A semi join ignores repeats on its right side, so the small universe needs no distinct.
+    tickers = universe.select("ticker").where(F.col("ticker").isNotNull())
     named = bars.withColumn("ticker", from_vendor_symbol("vendor_ticker")).where(F.col("close").isNotNull())
     kept = named.join(tickers, "ticker", "left_semi")
     rest = [c for c in BAR_VALUES if c != "close"]

@@ -70,11 +70,12 @@ class Datasets:
 
     @cached_property
     def table_headers(self) -> DataFrame:
-        return pg.table_headers(self.html_tables)
+        # Read by the table choice and by both the member and change parsers.
+        return self._keep(pg.table_headers(self.html_tables))
 
     @cached_property
     def matched_tables(self) -> DataFrame:
-        return pg.matched_tables(self.raw.listing_pages, self.table_headers)
+        return self._keep(pg.matched_tables(self.raw.listing_pages, self.table_headers))
 
     @cached_property
     def constituents(self) -> DataFrame:

@@ -36,13 +36,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    Only when neither is set, as in a bare local session, a fresh folder is
-    made and registered so that later jobs use the same place.
+    Only when neither is set in a local-mode session (one machine, as in
+    tests) a fresh folder is made and registered so that later jobs use the
+    same place.  On a cluster a machine-local folder would not survive the
+    loss of an executor, so an unset folder is an error there.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            spark.sparkContext.setCheckpointDir(root)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a folder on shared storage (HDFS, object store) "
+                "that every executor can reach"
+            )
         root = tempfile.mkdtemp(prefix="pitlake-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
     return root
