@@ -44,6 +44,23 @@ def split_columns(prices: DataFrame) -> DataFrame:
     )
 
 
+def split_events(split_rows: DataFrame) -> DataFrame:
+    """Each split day of the price table with what it does to the adjustment.
+
+    Input: the output of :func:`split_columns`.  ``split_ratio`` is the day's
+    multiplier; ``later_factor`` is the product of splits after that day (the
+    row's ``cum_split_factor``) and ``factor_before`` = ``split_ratio *
+    later_factor`` is what every earlier row of the ticker is adjusted by.
+    """
+    return split_rows.where(F.col("split_multiplier") != 1.0).select(
+        "ticker",
+        "date",
+        F.col("split_multiplier").alias("split_ratio"),
+        F.col("cum_split_factor").alias("later_factor"),
+        (F.col("split_multiplier") * F.col("cum_split_factor")).alias("factor_before"),
+    )
+
+
 def _simple_return(c: str) -> F.Column:
     prev = F.lead(F.col(c)).over(_desc())
     return F.try_divide(F.col(c), F.when(prev != 0, prev)) - 1

@@ -97,6 +97,18 @@ def daily_membership(spans: DataFrame, crosswalk: DataFrame, partitions: int | N
     )
 
 
+def membership_on(spans: DataFrame, crosswalk: DataFrame, day: _dt.date) -> DataFrame:
+    """Members on one day, ``(date, ticker, cik)``, read straight from the intervals.
+
+    The same rows as :func:`daily_membership` filtered to ``day``, without
+    expanding every interval to days first: a filter on the interval bounds,
+    then the id per ticker.
+    """
+    ids = crosswalk.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(F.min("cik").alias("cik"))
+    on_day = spans.where((F.col("valid_from") <= F.lit(day)) & (F.col("valid_to") >= F.lit(day)))
+    return on_day.join(ids, "ticker", "left").select(F.lit(day).alias("date"), "ticker", "cik")
+
+
 def span_calendar(spark, start: _dt.date = SPAN_START, end: _dt.date = SPAN_END) -> DataFrame:
     """Every calendar day of the span as a one-column ``date`` table."""
     n_days = (end - start).days + 1

@@ -33,6 +33,19 @@ def lookahead_rows(valid: DataFrame) -> DataFrame:
     return valid.where(F.col("date") < F.col("filing_date")).select("ticker", "date", "filing_date")
 
 
+def stale_fundamentals(features: DataFrame, max_age_days: int = 120) -> DataFrame:
+    """Feature rows whose as-of filing is more than ``max_age_days`` days old.
+
+    A company filing every quarter is never more than about 90 days behind,
+    so older figures point at a missed or unfetched report.  Rows without any
+    filing are left out; :func:`missing_report` counts those.
+    """
+    age = F.datediff(F.col("date"), F.col("filing_date"))
+    return features.where(F.col("filing_date").isNotNull() & (age > max_age_days)).select(
+        "ticker", "date", "filing_date", "period_end", age.alias("age_days")
+    )
+
+
 def range_violations(valid: DataFrame) -> DataFrame:
     """Counts of RSI outside [0, 100] and of negative volatility; NULLs pass."""
     counts = valid.agg(

@@ -117,6 +117,12 @@ def daily_member_counts(spark, data_dir):
     return mb.daily_member_counts(d.membership, mb.span_calendar(spark, d.start, d.end))
 
 
+def membership_on(spark, data_dir, day: _dt.date | None = None):
+    """Members of the index on one day (default: the last day of the span) with their ids."""
+    d = _d(spark, data_dir)
+    return mb.membership_on(d.spans, d.crosswalk, day or d.end)
+
+
 def entity_universe(spark, data_dir):
     """Every ticker ever a member, with its id, for fetching prices and filings."""
     return _d(spark, data_dir).universe
@@ -196,6 +202,11 @@ def split_factors(spark, data_dir):
     return ind.split_columns(p).select("ticker", "date", "split_multiplier", "split_shifted", "cum_split_factor")
 
 
+def split_events(spark, data_dir):
+    """Every split day with its ratio and the cumulative factor applied before it."""
+    return ind.split_events(ind.split_columns(_d(spark, data_dir).prices))
+
+
 def moving_averages(spark, data_dir):
     """50- and 200-row moving averages of close."""
     p = _d(spark, data_dir).prices
@@ -418,3 +429,8 @@ def missing_report(spark, data_dir):
 
 __all__ = [n for n in dir() if not n.startswith("_") and callable(globals()[n]) and n not in (
     "DataFrame", "SparkSession", "Datasets", "PRICE_COLUMNS", "PRICE_FEATURE_COLUMNS")]
+
+
+def stale_fundamentals(spark, data_dir, max_age_days: int = 120):
+    """Feature rows whose latest filed fundamentals are more than ``max_age_days`` old."""
+    return qa.stale_fundamentals(_d(spark, data_dir).features, max_age_days)
