@@ -23,9 +23,14 @@ VALID_COLUMNS = [
 CORRELATION_COLUMNS = ["market_cap", "revenue", "net_income", "pe_ratio", "pb_ratio", "volatility_30d", "rsi_14"]
 
 
+def is_valid_row() -> F.Column:
+    """A feature row fit for analysis: positive market cap and positive close (NULLs fail)."""
+    return (F.col("market_cap") > 0) & (F.col("close") > 0)
+
+
 def valid_feature_rows(features: DataFrame) -> DataFrame:
-    """Rows with a positive market cap and a positive close (NULLs fail)."""
-    return features.where((F.col("market_cap") > 0) & (F.col("close") > 0)).select(*VALID_COLUMNS)
+    """Rows with a positive market cap and a positive close, projected to the analysed columns."""
+    return features.where(is_valid_row()).select(*VALID_COLUMNS)
 
 
 def ticker_history(features: DataFrame, ticker: str = "QZ", since: _dt.date = _dt.date(2020, 1, 1)) -> DataFrame:

@@ -408,8 +408,8 @@ def equal_weight_index(spark, data_dir):
 
 
 def lookahead_rows(spark, data_dir):
-    """Valid rows carrying a filing dated after the row."""
-    return qa.lookahead_rows(_d(spark, data_dir).features.where((F.col("market_cap") > 0) & (F.col("close") > 0)))
+    """Valid rows carrying a filing dated after the row (the filter of the valid rows, all columns kept)."""
+    return qa.lookahead_rows(_d(spark, data_dir).features.where(an.is_valid_row()))
 
 
 def range_violations(spark, data_dir):
