@@ -135,8 +135,12 @@ class Datasets:
 
     @cached_property
     def priced_tickers(self) -> DataFrame:
-        """Tickers with at least one usable bar: the ticker set of ``vendor_prices``."""
-        return pr.priced_tickers(self.raw.price_bars)
+        """Tickers with at least one usable bar: the ticker set of ``vendor_prices``.
+
+        Taken from ``vendor_prices`` itself, so that in the full price plan
+        Spark reuses its shuffle and ``price_bars`` is scanned once.
+        """
+        return self.vendor_prices.select("ticker").distinct()
 
     @cached_property
     def missing_prices(self) -> DataFrame:
