@@ -6,11 +6,19 @@ one row per document or page, with checksums and positions in place of texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.llm.common import read_table
 from pitlake.llm.simhash_dedup import near_duplicates
+from pitlake.llm.token_files import read_token_files, write_token_files
+from pitlake.llm.warc_bundles import read_archives, write_archives
+from pitlake.session import scratch_path
+
+# Appended to every document in the token files.
+END_OF_DOCUMENT = 2
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,3 +26,27 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     found = near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=3)
     fingerprint = F.lpad(F.lower(F.hex("fp")), 16, "0")
     return found.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
+
+
+def default_tokenizer() -> str:
+    """The word tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, length and checksum of every document's ids, read back from its token file."""
+    return written_tokens(read_table(spark, data_dir, "documents"))
+
+
+def written_tokens(docs: DataFrame) -> DataFrame:
+    """Write token files of ``docs`` to a new shared folder and describe each document read back from them."""
+    folder = scratch_path(docs.sparkSession, "token-files")
+    read = read_token_files(write_token_files(docs, default_tokenizer(), folder, END_OF_DOCUMENT), folder)
+    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, digest and length of every page's record, read back from the archives."""
+    folder = scratch_path(spark, "warc")
+    records = read_archives(write_archives(read_table(spark, data_dir, "pages"), folder), folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
