@@ -39,30 +39,60 @@ MAGIC, BLOCK_IDS, MAX_BITS = b"PLTK1", 512, 17
 SLICE_IDS = 1 << 19
 # Words whose ids a worker remembers, in each of two generations.
 CACHED_WORDS = 300_000
+# Punctuation that may close a word.
+CLOSING = ".,;:!?*#$%&"
 NO_ID = -(2**63)
 
 
 class WordIds(dict):
-    """Ids of white-space separated words as bytes; forgets words not seen for a generation."""
+    """Ids of white-space separated words as bytes; forgets words not seen for a generation.
+
+    A word that isn't known is put together from its stem and closing punctuation
+    where the tokenizer separates those, so "word", "Word" and "word," are tokenized once.
+    """
 
     def __init__(self, tokenizer_path: str, dtype: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.dtype, self.old = Tokenizer.from_file(tokenizer_path), dtype, {}
+        self.tokenizer, self.dtype = Tokenizer.from_file(tokenizer_path), dtype
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.cuts = all(ids(f"ab{mark}") == ids("ab") + ids(mark) for mark in CLOSING)
+        self.folds = ids("AB") == ids("ab")
+        self.old, self.parts, self.old_parts = {}, {}, {}
+
+    def _parts_of(self, word: str) -> tuple[str, str]:
+        stem = word.rstrip(CLOSING) if self.cuts else word
+        if not stem or not stem[-1].isalnum():
+            stem = word
+        return stem.lower() if self.folds and stem.isascii() else stem, word[len(stem) :]
 
     def learn(self, words: list[str]) -> None:
-        """Tokenize words that aren't known, many in one text, and cut the ids at the words' ends."""
+        """Make the ids of all ``words`` known."""
         if len(self) > CACHED_WORDS:
             self.old = dict(self)
             self.clear()
-        new = []
+        if len(self.parts) > CACHED_WORDS:
+            self.old_parts, self.parts = self.parts, {}
+        new = {}
         for word in set(words).difference(self):
             known = self.old.get(word)
             if known is None:
-                new.append(word)
+                new[word] = self._parts_of(word)
             else:
                 self[word] = known
+        self._tokenize({part for parts in new.values() for part in parts}.difference(self.parts))
+        self.update((word, self.parts[stem] + self.parts[tail]) for word, (stem, tail) in new.items())
+
+    def _tokenize(self, parts: set[str]) -> None:
+        """Tokenize many parts in one text and cut the ids at the parts' ends."""
+        new = []
+        for part in parts:
+            known = self.old_parts.get(part)
+            if known is None:
+                new.append(part)
+            else:
+                self.parts[part] = known
         for k in range(0, len(new), 256):
             some = new[k : k + 256]
             found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
@@ -70,8 +100,8 @@ class WordIds(dict):
             begins = np.fromiter((o[0] for o in found.offsets), np.int64, len(found.offsets))
             cuts = np.searchsorted(begins, starts)
             ids = np.array(found.ids, self.dtype)
-            for word, a, b in zip(some, cuts.tolist(), cuts[1:].tolist()):
-                self[word] = ids[a:b].tobytes()
+            for part, a, b in zip(some, cuts.tolist(), cuts[1:].tolist()):
+                self.parts[part] = ids[a:b].tobytes()
 
 
 def _word_ids(tokenizer_path: str, dtype: str) -> WordIds:
