@@ -12,13 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.llm.common import read_table
+from pitlake.llm.decontamination import contaminated
+from pitlake.llm.mixing import mix, word_count
+from pitlake.llm.quality_classifier import fit_quality_model, with_quality
+from pitlake.llm.sharding import shard_by_size
 from pitlake.llm.simhash_dedup import near_duplicates
 from pitlake.llm.token_files import read_token_files, write_token_files
 from pitlake.llm.warc_bundles import read_archives, write_archives
-from pitlake.session import scratch_path
+from pitlake.session import materialize, scratch_path
 
 # Appended to every document in the token files.
 END_OF_DOCUMENT = 2
+# A document is good from this probability on.
+MIN_QUALITY = 0.3
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +56,39 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "warc")
     records = read_archives(write_archives(read_table(spark, data_dir, "pages"), folder), folder)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how much of it was found."""
+    return contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of 150 % of all words takes from each document, sources weighted 3, 1, 2 in turn."""
+    docs = read_table(spark, data_dir, "documents")
+    rows = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.col("doc_id").alias("order_key")))
+    return mix(rows).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def training_labels(labels: DataFrame) -> DataFrame:
+    """Labels of the documents used for learning; a fifth of all ids is held out."""
+    return labels.where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document from a model that never saw the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_quality_model(docs, training_labels(read_table(spark, data_dir, "labels")))
+    scored = with_quality(docs, model)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= MIN_QUALITY, 1).otherwise(0).alias("predicted"))
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """Shard and place of every document; shards have nearly equal bytes."""
+    text = F.coalesce("text", F.lit(""))
+    rows = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("key"), F.col("doc_id").alias("tie")
+    )
+    placed = shard_by_size(rows, shards)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"), "slot", F.lit(None).cast("int").alias("grown_shard"))
