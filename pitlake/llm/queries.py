@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from pitlake.llm.common import read_table
 from pitlake.llm.decontamination import contaminated
+from pitlake.llm.license_scan import license_notices
 from pitlake.llm.mixing import mix, word_count
 from pitlake.llm.quality_classifier import fit_quality_model, with_quality
+from pitlake.llm.quality_rules import judged
+from pitlake.llm.secret_scan import labelled_samples, log_odds, secret_spans, spans_text
 from pitlake.llm.sharding import shard_by_size
 from pitlake.llm.simhash_dedup import near_duplicates
 from pitlake.llm.token_files import read_token_files, write_token_files
@@ -92,3 +95,29 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
     )
     placed = shard_by_size(rows, shards)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"), "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document and whether it passes the quality rules.
+
+    Texts under 50 words and those with over half their words in repeated windows fail before all other rules.
+    """
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    found = judged(read_table(spark, data_dir, "documents"), base=failed)
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return found.select("doc_id", *measures, failed.alias("base_failed"), "kept")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    found = license_notices(read_table(spark, data_dir, "documents"))
+    joined = {c: F.array_join(c, ",") for c in ("base_labels", "labels")}
+    return found.withColumns(joined)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the known forms, a checksum of their places, and all places."""
+    docs = read_table(spark, data_dir, "documents")
+    found = secret_spans(docs, log_odds(labelled_samples(docs)))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, ("assign", "access", "hex")), F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"))
