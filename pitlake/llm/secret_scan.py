@@ -76,7 +76,7 @@ def labelled_samples(docs: DataFrame) -> DataFrame:
 
 
 def log_odds(samples: DataFrame) -> list[float]:
-    """For each pair of neighbouring states the log ratio of its chances in random and in ordinary strings; pairs are smoothed by one."""
+    """For each pair of neighbouring states the log ratio of its chances in random and in ordinary strings; rare pairs lean on the chance of their second character."""
     # A pair is one number: the state before times STATES, plus the state.
     pairs = F.aggregate(
         _states(F.col("text")),
@@ -84,11 +84,12 @@ def log_odds(samples: DataFrame) -> list[float]:
         lambda a, s: F.struct(s.alias("last"), F.concat(a["pairs"], F.array(a["last"] * STATES + s)).alias("pairs")),
         lambda a: a["pairs"],
     )
-    counts = {True: [1] * STATES**2, False: [1] * STATES**2}
+    counts = {True: [0] * STATES**2, False: [0] * STATES**2}
     for is_random, pair, n in samples.select("is_random", F.explode(pairs).alias("pair")).groupBy("is_random", "pair").count().collect():
-        counts[is_random][pair] += n
-    rows = {k: [sum(c[s * STATES : (s + 1) * STATES]) for s in range(STATES)] for k, c in counts.items()}
-    chance = lambda k, p: counts[k][p] / rows[k][p // STATES]
+        counts[is_random][pair] = n
+    befores = {k: [sum(c[s * STATES : (s + 1) * STATES]) for s in range(STATES)] for k, c in counts.items()}
+    alone = {k: [(sum(c[s::STATES]) + 1) / (sum(c) + STATES) for s in range(STATES)] for k, c in counts.items()}
+    chance = lambda k, p: (counts[k][p] + STATES * alone[k][p % STATES]) / (befores[k][p // STATES] + STATES)
     return [round(math.log(chance(True, p) / chance(False, p)), 4) for p in range(STATES**2)]
 
 
