@@ -167,12 +167,18 @@ def feature_histograms(series: DataFrame, bins: dict = HISTOGRAM_BINS) -> DataFr
         "nb", nb[F.col("series")]
     )
     raw = F.floor((F.col("v") - F.col("mn")) / (F.col("mx") - F.col("mn")) * F.col("nb")) + 1
+    width = (F.col("mx") - F.col("mn")) / F.col("nb")
+    # Rounding can put a value on an edge one bin off; the edges as reported decide.
+    guess = F.least(raw, F.col("nb"))
+    exact = (
+        F.when(F.col("v") < F.col("mn") + (guess - 1) * width, guess - 1)
+        .when((F.col("v") >= F.col("mn") + guess * width) & (guess < F.col("nb")), guess + 1)
+        .otherwise(guess)
+    )
     binned = series.join(F.broadcast(bounds), "series").select(
-        "series",
-        F.when(F.col("mx") == F.col("mn"), F.lit(1)).otherwise(F.least(raw, F.col("nb"))).cast("int").alias("bin"),
+        "series", F.when(F.col("mx") == F.col("mn"), F.lit(1)).otherwise(exact).cast("int").alias("bin")
     )
     counts = binned.groupBy("series", "bin").agg(F.count(F.lit(1)).alias("n"))
-    width = (F.col("mx") - F.col("mn")) / F.col("nb")
     grid = bounds.select(
         "series", "mn", "mx", "nb", F.explode(F.sequence(F.lit(1), F.col("nb"))).alias("bin")
     ).select(

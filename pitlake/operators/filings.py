@@ -98,7 +98,7 @@ def fundamentals_panel(
     )
     ok = (
         requests.where(F.col("status") == 200)
-        .select("ticker", F.col("cik").alias("cik_text"), F.col("cik").cast("bigint").alias("cik"))
+        .select("ticker", F.col("cik").alias("cik_text"), F.col("cik").try_cast("bigint").alias("cik"))
         .distinct()
     )
     return wide.join(ok, "cik").select(

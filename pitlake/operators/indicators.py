@@ -73,37 +73,9 @@ def return_columns(prices: DataFrame) -> DataFrame:
     )
 
 
-def _window_total(c: F.Column, n: int) -> F.Column:
-    """Sum of ``c`` over the current and ``n - 1`` earlier rows, in constant time per row.
-
-    A sliding frame is re-aggregated for every row (200 additions per row for
-    a 200-row mean).  Instead each row keeps the running sum of itself and
-    all newer rows (``tail``); the window sum is the tail sum at the row
-    ``n - 1`` places older (or the whole series, near its start) minus the
-    tail sum of the next newer row.
-    """
-    newest_first = _desc()
-    tail = F.sum(c).over(newest_first.rowsBetween(Window.unboundedPreceding, 0))
-    whole = F.sum(c).over(newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return F.coalesce(F.lead(tail, n - 1).over(newest_first), whole) - F.coalesce(
-        F.lag(tail, 1).over(newest_first), F.lit(0)
-    )
-
-
 def moving_average_columns(prices: DataFrame, windows=((50, 10), (200, 30))) -> DataFrame:
-    """Adds ``sma_{n}``: mean close over ``n`` rows once ``min_periods`` closes are present.
-
-    Sums and counts of the frame come from running totals
-    (:func:`_window_total`), so the cost per row does not grow with ``n``.
-    """
-    out = prices.withColumn("_c", F.coalesce(F.col("close"), F.lit(0.0))).withColumn(
-        "_k", F.col("close").isNotNull().cast("long")
-    )
-    for n, min_periods in windows:
-        total = _window_total(F.col("_c"), n)
-        count = _window_total(F.col("_k"), n)
-        out = out.withColumn(f"sma_{n}", F.when(count >= min_periods, total / count))
-    return out.drop("_c", "_k")
+    """Adds ``sma_{n}``: mean close over ``n`` rows once ``min_periods`` closes are present."""
+    return prices.withColumns({f"sma_{n}": _roll(F.avg, "close", n, min_periods) for n, min_periods in windows})
 
 
 def volatility_column(prices: DataFrame, n: int = 30, min_periods: int = 10) -> DataFrame:

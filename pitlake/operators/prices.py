@@ -79,7 +79,7 @@ def backfill_bars(responses: DataFrame) -> DataFrame:
     Other statuses, error objects, empty arrays and unreadable bodies give no
     rows.  Dates keep their first ten characters, read as ``yyyy-MM-dd``.
     """
-    ok = responses.where((F.col("status") == 200) & F.ltrim(F.col("body")).startswith("["))
+    ok = responses.where((F.col("status") == 200) & F.col("body").rlike(r"^\s*\["))
     parsed = ok.select(
         "request_id",
         from_vendor_symbol("ticker").alias("ticker"),

@@ -28,6 +28,14 @@ _ROW_GROUPS = ("thead", "tbody", "tfoot")
 _SKIPPED = ("script", "style")
 
 
+# A rowspan of 0 reaches to the end of the row group, which bounds every span.
+_TO_GROUP_END = 65534
+
+
+def _rowspan(value: str | None) -> int:
+    return _TO_GROUP_END if (value or "").strip() == "0" else _span(value)
+
+
 def _span(value: str | None) -> int:
     try:
         n = int((value or "1").strip())
@@ -121,7 +129,7 @@ class _PageParser(HTMLParser):
             self.cell = {
                 "table": table,
                 "is_th": tag == "th",
-                "rowspan": _span(a.get("rowspan")),
+                "rowspan": _rowspan(a.get("rowspan")),
                 "colspan": _span(a.get("colspan")),
                 "parts": [],
             }

@@ -25,18 +25,18 @@ def _panel(spark, rows):
     return spark.createDataFrame(out, schema)
 
 
-def test_ttm_fixture(spark):
+def test_trailing_sum_over_five_quarters(spark):
+    # The fifth quarter pushes the first out of the sum; a missing revenue adds nothing.
+    ends = [D(2018, 3, 31), D(2018, 6, 30), D(2018, 9, 30), D(2018, 12, 31), D(2019, 3, 31)]
+    revenue, income = [7.0, 11.0, None, 17.0, 19.0], [1.0, 2.0, 4.0, 8.0, 16.0]
     panel = _panel(
         spark,
-        [
-            ("A", D(2023, 1, 1), D(2022, 9, 30), "10-Q", {"revenue": 1000.0, "net_income": 100.0}),
-            ("A", D(2023, 1, 1), D(2022, 12, 31), "10-K", {"revenue": 1500.0, "net_income": 150.0}),
-            ("A", D(2023, 4, 1), D(2023, 3, 31), "10-Q", {"revenue": None, "net_income": 200.0}),
-        ],
+        [("Q", end + dt.timedelta(days=40), end, "10-Q", {"revenue": r, "net_income": n}) for end, r, n in zip(ends, revenue, income)],
     )
     ttm = fu.ttm_fundamentals(fu.period_collapse(panel), ["revenue", "net_income"]).orderBy("filing_date").collect()
-    assert [(r.revenue, r.net_income) for r in ttm] == [(2500.0, 250.0), (2500.0, 450.0)]
-    assert ttm[0].period_end == D(2022, 12, 31) and ttm[0].form == "10-K"
+    assert [r.net_income for r in ttm] == [1.0, 3.0, 7.0, 15.0, 30.0]
+    assert ttm[3].revenue == 35.0 and ttm[4].revenue == 47.0
+    assert ttm[4].period_end == ends[4]
 
 
 def test_period_collapse_mixes_filings(spark):
@@ -93,9 +93,9 @@ def test_asof_keeps_matched_nulls(spark):
 
 def test_ratio_edges(spark):
     rows = [
-        ("A", 100.0, 10.0, 10.0, 5.0, 500.0, 1.0),
-        ("B", 50.0, None, 20.0, -2.0, 1000.0, 1.0),
-        ("C", 10.0, 5.0, 5.0, 2.0, 0.0, 1.0),
+        ("A", 36.0, 7.0, 9.0, 4.5, 63.0, 2.0),
+        ("B", 12.5, None, 8.0, -0.5, 40.0, 1.0),
+        ("C", 21.0, 3.0, 4.0, 3.0, -7.0, 1.0),
         ("D", 5.0, 1.0, 1.0, 0.01, 1.0, 1.0),
         ("E", 500.0, 1.0, 1.0, 1.0, 1.0, 1.0),
         ("F", 501.0, 1.0, 1.0, 1.0, 1.0, 1.0),
@@ -106,9 +106,9 @@ def test_ratio_edges(spark):
         "stockholders_equity double, cum_split_factor double",
     )
     got = {r.ticker: (r.m, r.pe, r.pb) for r in df.select("ticker", market_cap().alias("m"), pe_ratio().alias("pe"), pb_ratio().alias("pb")).collect()}
-    assert got["A"] == (1000.0, 20.0, 2.0)
-    assert got["B"] == (1000.0, None, 1.0)
-    assert got["C"] == (50.0, 5.0, None)
+    assert got["A"] == (504.0, 16.0, 8.0)
+    assert got["B"] == (100.0, None, 2.5)
+    assert got["C"] == (63.0, 7.0, None)
     assert got["D"][1] is None
     assert got["E"][1] == 500.0
     assert got["F"][1] is None
@@ -150,6 +150,10 @@ def test_histograms_match_numpy(spark):
     got = [r.n for r in hist if r.series == "pe_ratio"]
     assert sum(got) == len(pe) and len(got) == 50
     assert max(abs(a - b) for a, b in zip(got, counts)) <= 1
+    even = spark.createDataFrame([("pe_ratio", 0.1 * k) for k in range(601)], "series string, v double")
+    values = [0.1 * k for k in range(601)]
+    for r in an.feature_histograms(even).where("series = 'pe_ratio'").collect():
+        assert r.n == sum(r.lo <= v < r.hi or (r.bin == 50 and v >= r.lo) for v in values)
     const = spark.createDataFrame([("pe_ratio", 3.0), ("pe_ratio", 3.0)], "series string, v double")
     one = an.feature_histograms(const).where("n > 0").collect()
     assert [(r.bin, r.n) for r in one] == [(1, 2)]

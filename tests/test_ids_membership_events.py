@@ -33,29 +33,28 @@ def _changes(spark, rows):
 
 
 def test_crosswalk_sources_and_padding(spark):
-    cons = _cons(spark, [("AAPL", "Apple", "320193"), ("MSFT", "Microsoft", "789019"), ("AAPL", "Dup", "1")])
-    d = dt.date(2020, 1, 1)
-    changes = _changes(
-        spark,
-        [(d, None, None, "SWY", "Safeway", "x"), (d, None, None, "PETM", "PetSmart", "x"), (d, None, None, "AAPL", "A", "x")],
-    )
+    # Invented companies: two members (one listed twice), one former member in the registry twice, one only in the fallback list.
+    cons = _cons(spark, [("QUIL", "Quillfeather", "7700011"), ("VELD", "Veldt Rail", "7700012"), ("QUIL", "Second listing", "5")])
+    d = dt.date(2018, 11, 5)
+    gone = [("OXBO", "Oxbow Mills"), ("TARN", "Tarn Optics"), ("QUIL", "Q")]
+    changes = _changes(spark, [(d, None, None, ticker, name, "x") for ticker, name in gone])
     registry = spark.createDataFrame(
-        [("0", 320193, "AAPL", "APPLE"), ("1", 789019, "MSFT", "MICROSOFT"), ("2", 909954, "PETM", "PetSmart Inc."),
-         ("3", 909950, "PETM", "Other")],
+        [("0", 7700090, "TARN", "TARN OPTICS PLC"), ("1", 7700080, "TARN", "Tarnish"), ("2", 7700011, "QUIL", "QUILL")],
         "entry_key string, cik_str long, ticker string, title string",
     )
     fallback = spark.createDataFrame(
-        [("SWY", "0000086144", "Safeway Inc.  ", "delisted", []), ("PETM", "0000000001", "x", "x", [])],
+        [("TARN", "0000000009", "unused", "x", []), ("OXBO", "0007700033", "Oxbow Mills Ltd  ", "private", [])],
         "ticker string, cik string, company_name string, status string, sources array<string>",
     )
-    cw = {r.ticker: r for r in ids.id_crosswalk(cons, changes, registry, fallback).collect()}
-    assert set(cw) == {"AAPL", "MSFT", "SWY", "PETM"}
-    assert (cw["AAPL"].cik, cw["AAPL"].company_name, cw["AAPL"].source) == ("0000320193", "Apple", "page")
-    assert (cw["PETM"].cik, cw["PETM"].company_name, cw["PETM"].source) == ("0000909950", "Other", "registry")
-    assert (cw["SWY"].cik, cw["SWY"].company_name, cw["SWY"].source) == ("0000086144", "Safeway", "fallback")
-    empty_fb = fallback.limit(0)
-    un = ids.unresolved_ids(ids.id_crosswalk(cons, changes, registry, empty_fb)).collect()
-    assert [(r.ticker, r.cik) for r in un] == [("SWY", None)]
+    found = {r.ticker: (r.cik, r.company_name, r.source) for r in ids.id_crosswalk(cons, changes, registry, fallback).collect()}
+    assert found == {
+        "QUIL": ("0007700011", "Quillfeather", "page"),
+        "VELD": ("0007700012", "Veldt Rail", "page"),
+        "TARN": ("0007700080", "Tarnish", "registry"),
+        "OXBO": ("0007700033", "Oxbow Mills", "fallback"),
+    }
+    unresolved = ids.unresolved_ids(ids.id_crosswalk(cons, changes, registry, fallback.limit(0))).collect()
+    assert [(r.ticker, r.cik) for r in unresolved] == [("OXBO", None)]
 
 
 def test_pad_and_symbols(spark):
@@ -111,19 +110,20 @@ def test_membership_matches_naive_replay(spark):
     assert days == {(t, d) for d, t in got}
 
 
-def test_swap_fixture_and_counts(spark):
-    start, end = dt.date(2023, 1, 1), dt.date(2023, 1, 3)
-    cons = _cons(spark, [("AAPL", "Apple", None), ("TSLA", "Tesla", None)])
-    ch = _changes(spark, [(dt.date(2023, 1, 2), "TSLA", None, "F", None, "x")])
-    cw = spark.createDataFrame([("AAPL", "0000320193"), ("TSLA", "0001318605"), ("F", "0000037996")], "ticker string, cik string")
-    spans = mb.membership_spans(cons.select("ticker"), ch, start, end)
-    rows = sorted((r.date, r.ticker, r.cik) for r in mb.daily_membership(spans, cw).collect())
-    assert len(rows) == 6
-    assert {(t) for d, t, _ in rows if d == start} == {"AAPL", "F"}
-    assert {(t) for d, t, _ in rows if d == end} == {"AAPL", "TSLA"}
-    assert ("0000037996") in {c for _, t, c in rows if t == "F"}
-    counts = mb.daily_member_counts(mb.daily_membership(spans, cw), mb.span_calendar(spark, start, dt.date(2023, 1, 5)))
-    assert sorted((r.date.day, r.n_members) for r in counts.collect()) == [(1, 2), (2, 2), (3, 2), (4, 0), (5, 0)]
+def test_one_change_and_counts(spark):
+    # Invented: TARN replaces OXBO on the third of five days; KELP stays throughout; the calendar runs a day longer.
+    start, end = dt.date(2019, 6, 10), dt.date(2019, 6, 14)
+    members = spark.createDataFrame([("KELP",), ("TARN",)], "ticker string")
+    changes = _changes(spark, [(dt.date(2019, 6, 12), "TARN", None, "OXBO", None, "x")])
+    crosswalk = spark.createDataFrame([("KELP", "0007700001"), ("TARN", "0007700002"), ("OXBO", "0007700003")], "ticker string, cik string")
+    daily = mb.daily_membership(mb.membership_spans(members, changes, start, end), crosswalk)
+    days = {}
+    for row in daily.collect():
+        days.setdefault(row.date.day, set()).add((row.ticker, row.cik[-1]))
+    kelp, tarn, oxbo = ("KELP", "1"), ("TARN", "2"), ("OXBO", "3")
+    assert days == {10: {kelp, oxbo}, 11: {kelp, oxbo}, 12: {kelp, tarn}, 13: {kelp, tarn}, 14: {kelp, tarn}}
+    counts = mb.daily_member_counts(daily, mb.span_calendar(spark, start, dt.date(2019, 6, 15)))
+    assert sorted((r.date.day, r.n_members) for r in counts.collect()) == [(10, 2), (11, 2), (12, 2), (13, 2), (14, 2), (15, 0)]
 
 
 def test_reason_labels(spark):

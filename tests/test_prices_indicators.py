@@ -138,13 +138,13 @@ RESP_SCHEMA = "request_id long, ticker string, status int, requested_at timestam
 
 def test_backfill_parse_merge_and_rerun(spark):
     t = dt.datetime(2026, 1, 3)
-    # Made-up vendor replies: a quota error, a 404, a success, an empty array and a later success.
+    # Invented vendor replies: a quota error, a 404, a success that begins with white space, an empty array and a later success.
     responses = spark.createDataFrame(
         [
-            (1, "FRC", 429, t, '{"detail":"quota"}'),
+            (1, "TARN", 429, t, '{"detail":"quota"}'),
             (2, "GONE", 404, t, '{"detail":"not found"}'),
-            (3, "FRC", 200, t + dt.timedelta(seconds=5),
-             '[{"date":"2023-01-02T00:00:00.000Z","open":100,"high":103,"low":99,"close":102.5,"adjClose":101.5,"volume":1000,"divCash":0}]'),
+            (3, "TARN", 200, t + dt.timedelta(seconds=5),
+             '\n\t[{"date":"2021-09-07T00:00:00.000Z","open":31,"high":32.5,"low":30.25,"close":31.75,"adjClose":30.5,"volume":420,"divCash":0}]'),
             (4, "EMPTY", 200, t, "[]"),
             (5, "BF-B", 200, t, '[{"date":"bad","close":1.0},{"date":"2023-01-03T00:00:00.000Z","close":null}]'),
         ],
@@ -154,29 +154,29 @@ def test_backfill_parse_merge_and_rerun(spark):
     got = sorted(((r.request_id, r.ticker, r.date, r.close, r.adj_close) for r in bars.collect()), key=str)
     assert got == sorted(
         [
-            (3, "FRC", dt.date(2023, 1, 2), 102.5, 101.5),
+            (3, "TARN", dt.date(2021, 9, 7), 31.75, 30.5),
             (5, "BF.B", None, 1.0, None),
             (5, "BF.B", dt.date(2023, 1, 3), None, None),
         ],
         key=str,
     )
     existing = spark.createDataFrame(
-        [(dt.date(2023, 1, 2), "AAPL", 1.0, 1.0, 1.0, 150.0, 150.0, 1.0, 0.0, 0.0),
-         (dt.date(2023, 1, 2), "MSFT", 1.0, 1.0, 1.0, 250.0, 250.0, 1.0, 0.0, 0.0)],
+        [(dt.date(2023, 1, 2), "QUIL", 1.0, 1.0, 1.0, 12.0, 12.0, 1.0, 0.0, 0.0),
+         (dt.date(2023, 1, 2), "VELD", 1.0, 1.0, 1.0, 44.0, 44.0, 1.0, 0.0, 0.0)],
         PRICE_SCHEMA,
     )
     missing = spark.createDataFrame(
-        [("FRC", "1", "r"), ("GONE", "2", "r"), ("EMPTY", "3", "r"), ("BF.B", "4", "r")],
+        [("TARN", "1", "r"), ("GONE", "2", "r"), ("EMPTY", "3", "r"), ("BF.B", "4", "r")],
         "ticker string, cik string, reason string",
     )
     pending = pr.pending_backfill(missing, existing)
     merged = pr.price_backfill(existing, pending, bars, responses)
     rows = sorted(((r.ticker, r.date, r.close, r.stock_splits) for r in merged.collect()), key=str)
     assert rows == [
-        ("AAPL", dt.date(2023, 1, 2), 150.0, 0.0),
         ("BF.B", dt.date(2023, 1, 3), None, None),
-        ("FRC", dt.date(2023, 1, 2), 102.5, None),
-        ("MSFT", dt.date(2023, 1, 2), 250.0, 0.0),
+        ("QUIL", dt.date(2023, 1, 2), 12.0, 0.0),
+        ("TARN", dt.date(2021, 9, 7), 31.75, None),
+        ("VELD", dt.date(2023, 1, 2), 44.0, 0.0),
     ]
     fails = sorted(r.ticker for r in pr.backfill_failures(pending, bars).collect())
     assert fails == ["EMPTY", "GONE"]
