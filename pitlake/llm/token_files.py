@@ -67,22 +67,31 @@ class WordIds(dict):
             stem = word
         return stem.lower() if self.folds and stem.isascii() else stem, word[len(stem) :]
 
-    def learn(self, words: list[str]) -> None:
-        """Make the ids of all ``words`` known."""
+    def ids_of(self, texts: list[list[bytes]]) -> list[list[bytes]]:
+        """Ids of every word of several texts."""
+        found = [list(map(self.get, text)) for text in texts]
+        new = {w for text, ids in zip(texts, found) if None in ids for w, i in zip(text, ids) if i is None}
+        fresh = self.learn(new)
+        return [[fresh[w] if i is None else i for w, i in zip(text, ids)] if None in ids else ids for text, ids in zip(texts, found)]
+
+    def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Find out and remember the ids of ``words``, which aren't known."""
         if len(self) > CACHED_WORDS:
             self.old = dict(self)
             self.clear()
         if len(self.parts) > CACHED_WORDS:
             self.old_parts, self.parts = self.parts, {}
-        new = {}
-        for word in set(words).difference(self):
+        fresh, new = {}, {}
+        for word in words:
             known = self.old.get(word)
             if known is None:
-                new[word] = self._parts_of(word)
+                new[word] = self._parts_of(word.decode("utf-8", "replace"))
             else:
-                self[word] = known
+                fresh[word] = known
         self._tokenize({part for parts in new.values() for part in parts}.difference(self.parts))
-        self.update((word, self.parts[stem] + self.parts[tail]) for word, (stem, tail) in new.items())
+        fresh.update((word, self.parts[stem] + self.parts[tail]) for word, (stem, tail) in new.items())
+        self.update(fresh)
+        return fresh
 
     def _tokenize(self, parts: set[str]) -> None:
         """Tokenize many parts in one text and cut the ids at the parts' ends."""
@@ -122,9 +131,7 @@ def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, dtype: str) ->
                 some = part.slice(k, 500)
                 # bytes.split() cuts at ASCII white space alone
                 texts = [(t or b"").split() for t in some.column("text").cast(pa.binary()).to_pylist()]
-                texts = [b"\n".join(t).decode("utf-8", "replace").split("\n") if t else [] for t in texts]
-                known.learn([w for t in texts for w in t])
-                ids = [b"".join(map(known.__getitem__, t)) + end for t in texts]
+                ids = [b"".join(found) + end for found in known.ids_of(texts)]
                 yield pa.RecordBatch.from_arrays([some.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(batches, "doc_id long, ids binary")
