@@ -41,11 +41,15 @@ def ticker_history(features: DataFrame, ticker: str = "QZ", since: _dt.date = _d
 
 
 def latest_snapshot(valid: DataFrame) -> DataFrame:
-    """Valid rows on the table's single latest date (not each ticker's latest)."""
-    last = valid.agg(F.max("date").alias("date"))
-    return valid.join(F.broadcast(last), "date", "left_semi").select(
-        "date", "ticker", "market_cap", "pe_ratio", "gics_sector"
-    )
+    """Valid rows on the table's single latest date (not each ticker's latest).
+
+    Each ticker's latest row is taken first, so the last date is found among one row per
+    ticker and the feature plan runs once.
+    """
+    columns = ["date", "ticker", "market_cap", "pe_ratio", "gics_sector"]
+    latest = valid.groupBy("ticker").agg(F.max_by(F.struct(*columns), "date").alias("row")).select("row.*")
+    whole = Window.partitionBy()  # one row per ticker
+    return latest.withColumn("last", F.max("date").over(whole)).where("date = last").select(*columns)
 
 
 def sector_market_cap(snapshot: DataFrame) -> DataFrame:
@@ -80,22 +84,24 @@ def approx_daily_pe_median(valid: DataFrame, accuracy: int = 10000) -> DataFrame
     )
 
 
+def _rebased(valid: DataFrame, base: float) -> DataFrame:
+    """``valid`` with ``level``; the features come sorted by ticker and date, so the window adds no shuffle."""
+    whole = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first = F.first("adj_close", ignorenulls=True).over(whole)
+    return valid.withColumn("_first", first).withColumn(
+        "level", F.lit(base) * F.try_divide(F.col("adj_close"), F.when(F.col("_first") != 0, F.col("_first")))
+    )
+
+
 def rebased_prices(valid: DataFrame, base: float = 100.0) -> DataFrame:
     """Adjusted close relative to each ticker's first non-NULL adjusted close, times ``base``."""
-    first = valid.where(F.col("adj_close").isNotNull()).groupBy("ticker").agg(
-        F.min_by("adj_close", "date").alias("base")
-    )
-    return valid.join(first, "ticker", "left").select(
-        "ticker", "date",
-        (F.lit(base) * F.try_divide(F.col("adj_close"), F.when(F.col("base") != 0, F.col("base")))).alias("level"),
-    )
+    return _rebased(valid, base).select("ticker", "date", "level")
 
 
-def sector_performance(rebased: DataFrame, valid: DataFrame) -> DataFrame:
+def sector_performance(valid: DataFrame, base: float = 100.0) -> DataFrame:
     """Equal-weight mean rebased level per day and sector; rows without a sector are left out."""
-    sectors = valid.select("ticker", "date", "gics_sector")
     return (
-        rebased.join(sectors, ["ticker", "date"])
+        _rebased(valid, base)
         .where(F.col("gics_sector").isNotNull() & F.col("level").isNotNull())
         .groupBy("date", "gics_sector")
         .agg(F.avg("level").alias("level"))
@@ -105,52 +111,39 @@ def sector_performance(rebased: DataFrame, valid: DataFrame) -> DataFrame:
 def feature_correlations(valid: DataFrame, columns=CORRELATION_COLUMNS) -> DataFrame:
     """Pearson r for every ordered pair over rows where both are present.
 
-    Each row becomes one ``(pair, x, y)`` row per unordered pair; four
-    aggregates per pair are combined map-side, so the shuffle carries one row
-    per pair and task.  The mirrored pairs are added at the end.
+    One aggregate holds the sums of all unordered pairs, so each task sends a single row.
     """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    long = valid.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("x"), F.col(b).alias("y"))
-                    for a, b in pairs
-                ]
-            )
-        )
-    ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    sums = long.groupBy("col_a", "col_b").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-        F.regr_sxy("y", "x").alias("sxy"),
-    )
-    listed = valid.sparkSession.createDataFrame(
-        [(a, b, a2, b2) for a, b in pairs for a2, b2 in {(a, b), (b, a)}],
-        "col_a string, col_b string, out_a string, out_b string",
+    sums = valid.agg(
+        *[
+            F.struct(
+                F.regr_count(b, a).alias("n"), F.regr_sxx(b, a).alias("sxx"),
+                F.regr_syy(b, a).alias("syy"), F.regr_sxy(b, a).alias("sxy"),
+            ).alias(f"p{i}")
+            for i, (a, b) in enumerate(pairs)
+        ]
     )
+    listed = [
+        F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"), F.col(f"p{i}").alias("s"))
+        for i, (a, b) in enumerate(pairs)
+        for x, y in sorted({(a, b), (b, a)})
+    ]
     r = F.when(
-        (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
-        F.least(F.greatest(F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))), F.lit(-1.0)), F.lit(1.0)),
-    )
-    return listed.join(F.broadcast(sums), ["col_a", "col_b"], "left").select(
-        F.col("out_a").alias("col_a"),
-        F.col("out_b").alias("col_b"),
-        r.alias("r"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+        (F.col("s.n") >= 2) & (F.col("s.sxx") > 0) & (F.col("s.syy") > 0),
+        F.least(F.greatest(F.try_divide(F.col("s.sxy"), F.sqrt(F.col("s.sxx") * F.col("s.syy"))), F.lit(-1.0)), F.lit(1.0)),
     )
+    return sums.select(F.inline(F.array(*listed))).select("col_a", "col_b", r.alias("r"), F.col("s.n").alias("n"))
 
 
 def histogram_series(valid: DataFrame) -> DataFrame:
-    """The two distribution series as ``(series, v)``: P/E in (0, 75] and non-NULL volatility."""
-    pe = valid.where((F.col("pe_ratio") > 0) & (F.col("pe_ratio") <= 75)).select(
-        F.lit("pe_ratio").alias("series"), F.col("pe_ratio").alias("v")
-    )
-    vol = valid.where(F.col("volatility_30d").isNotNull()).select(
-        F.lit("volatility_30d").alias("series"), F.col("volatility_30d").alias("v")
-    )
-    return pe.unionByName(vol)
+    """The two distribution series as ``(series, v)``: P/E in (0, 75] and non-NULL volatility.
+
+    Written once, as the curves and histograms read it for the bounds and again for the values.
+    """
+    in_range = (F.col("pe_ratio") > 0) & (F.col("pe_ratio") <= 75)
+    series = {"pe_ratio": F.when(in_range, F.col("pe_ratio")), "volatility_30d": F.col("volatility_30d")}
+    rows = F.array(*[F.struct(F.lit(name).alias("series"), v.alias("v")) for name, v in series.items()])
+    return materialize(valid.select(F.inline(rows)).where(F.col("v").isNotNull()))
 
 
 HISTOGRAM_BINS = {"pe_ratio": 50, "volatility_30d": 60}
@@ -230,77 +223,58 @@ def _numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
 
 
-def exact_order_statistics(long: DataFrame, wanted: DataFrame, salt: F.Column, partitions: int) -> DataFrame:
-    """Values at given 0-based ranks of each key's sorted values, without one task per key.
-
-    ``long`` is ``(key, v)`` with non-NULL values; ``wanted`` is ``(key, rank)``.
-    Rows are range-partitioned on ``(key, v, salt)``, so a hot key or a value
-    repeated many times is spread over many tasks; each task sorts its slice
-    and numbers rows locally, and per-slice counts (one row per task and key)
-    turn local numbers into global ranks.
-    """
-    ranged = (
-        long.withColumn("_salt", salt)
-        .repartitionByRange(partitions, "key", "v", "_salt")
-        .sortWithinPartitions("key", "v", "_salt")
-        .withColumn("_id", F.monotonically_increasing_id())
-        .select("key", "v", F.shiftright("_id", 33).alias("_pid"), (F.col("_id").bitwiseAND((1 << 33) - 1)).alias("_idx"))
-    )
-    ranged = materialize(ranged)
-    slices = ranged.groupBy("key", "_pid").agg(F.min("_idx").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("key").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    ranked = ranged.join(F.broadcast(offsets.select("key", "_pid", "_start", "_offset")), ["key", "_pid"]).select(
-        "key", "v", (F.col("_offset") + F.col("_idx") - F.col("_start")).alias("rank")
-    )
-    return ranked.join(F.broadcast(wanted), ["key", "rank"]).select("key", "rank", "v")
-
-
-def summary_statistics(features: DataFrame, columns: list[str] | None = None, partitions: int | None = None) -> DataFrame:
+def summary_statistics(features: DataFrame, columns: list[str] | None = None, accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of every double column.
 
-    Quartiles interpolate between order statistics at position ``p * (n - 1)``.
-    The values are written once to the shared checkpoint folder in long form
-    (column, value), so the feature plan runs once for the moments, the
-    range bounds and the ranking.
+    Quartiles interpolate between order statistics at position ``p * (n - 1)`` and are exact. A
+    quantile sketch with a rank error of ``n / accuracy`` first gives bounds around each quartile. Then the
+    values below the bounds are counted, and only the few distinct values between them are
+    ranked. The columns are written once; the driver holds a few numbers per column.
     """
     cols = columns or _numeric_columns(features)
+    quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    slack = 10 / accuracy
+    kept = materialize(features.select(*[F.col(c).cast("double") for c in cols]))
+    near = [p + d for p in quartiles.values() for d in (-slack, slack)]
+    moments = kept.agg(
+        *[
+            F.struct(
+                F.count(c).alias("n"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"), F.min(c).alias("min"), F.max(c).alias("max"),
+                F.percentile_approx(c, near, accuracy).alias("near"),
+            ).alias(f"s{i}")
+            for i, c in enumerate(cols)
+        ]
+    ).first()
+
+    bounds = []
+    for c, s in zip(cols, moments):
+        for k, (q, p) in enumerate(quartiles.items()):
+            if s["n"]:
+                # The sketch's bounds are too tight for a few values; these are all ranked.
+                lo, hi = s["near"][2 * k : 2 * k + 2] if s["n"] > accuracy else (s["min"], s["max"])
+                bounds.append((c, q, lo, hi, p * (s["n"] - 1)))
+    below = kept.agg(F.lit(0), *[F.count_if(F.col(c) < lo) for c, _, lo, _, _ in bounds]).first()[1:]
     spark = features.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    long = materialize(
-        features.select(
-            F.xxhash64("ticker", "date").alias("_row"),
-            F.inline(F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("double").alias("v")) for c in cols])),
-        ).where(F.col("v").isNotNull())
-    )
-    moments = long.groupBy("key").agg(
-        F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), F.max("v").alias("max"),
-    )
-    probs = [("p25", 0.25), ("p50", 0.5), ("p75", 0.75)]
-    wanted_pos = moments.select(
-        "key", "n",
-        F.explode(F.array(*[F.struct(F.lit(name).alias("q"), (F.lit(p) * (F.col("n") - 1)).alias("pos")) for name, p in probs])).alias("w"),
-    ).select("key", "n", "w.q", "w.pos")
-    wanted = wanted_pos.select("key", F.explode(F.array_distinct(F.array(F.floor("pos"), F.ceil("pos")))).alias("rank")).distinct()
-    stats = exact_order_statistics(long.select("key", "v", "_row"), wanted, F.col("_row"), parts)
-    lo = stats.select("key", F.col("rank").alias("lo_rank"), F.col("v").alias("lo_v"))
-    hi = stats.select("key", F.col("rank").alias("hi_rank"), F.col("v").alias("hi_v"))
-    q = (
-        wanted_pos.withColumn("lo_rank", F.floor("pos")).withColumn("hi_rank", F.ceil("pos"))
-        .join(lo, ["key", "lo_rank"]).join(hi, ["key", "hi_rank"])
-        .select("key", "q", (F.col("lo_v") + (F.col("pos") - F.col("lo_rank")) * (F.col("hi_v") - F.col("lo_v"))).alias("val"))
-        .groupBy("key").pivot("q", [name for name, _ in probs]).agg(F.first("val"))
-    )
-    names = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "pos int, key string")
-    return (
-        names.join(moments, "key", "left").join(q, "key", "left")
-        .select(
-            F.col("key").alias("column"),
-            F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-            "mean", "std", "min", "p25", "p50", "p75", "max",
-        )
+    wanted = spark.createDataFrame(
+        [(c, q, n, pos, math.floor(pos), math.ceil(pos)) for (c, q, _, _, pos), n in zip(bounds, below)],
+        "column string, q string, below long, pos double, lo_rank long, hi_rank long",
     )
+    between = [
+        F.struct(F.lit(c).alias("column"), F.lit(q).alias("q"), F.when(F.col(c).between(lo, hi), F.col(c)).alias("v"))
+        for c, q, lo, hi, _ in bounds
+    ]
+    none = F.array().cast("array<struct<column string, q string, v double>>")
+    values = kept.select(F.inline(F.filter(F.array(*between) if between else none, lambda x: x["v"].isNotNull())))
+    upto = F.sum("n").over(Window.partitionBy("column", "q").orderBy("v"))
+    ranked = values.groupBy("column", "q", "v").agg(F.count(F.lit(1)).alias("n")).withColumn("upto", upto)
+    ranked = ranked.join(F.broadcast(wanted), ["column", "q"])  # three rows per column
+    at = lambda rank: F.max(F.when((F.col(rank) < F.col("below") + F.col("upto")) & (F.col(rank) >= F.col("below") + F.col("upto") - F.col("n")), F.col("v")))
+    found = ranked.groupBy("column", "q", "pos", "lo_rank").agg(at("lo_rank").alias("lo"), at("hi_rank").alias("hi"))
+    value = F.col("lo") + (F.col("pos") - F.col("lo_rank")) * (F.col("hi") - F.col("lo"))
+    exact = found.groupBy("column").agg(*[F.max(F.when(F.col("q") == q, value)).alias(q) for q in quartiles])
+    rows = [(c, s["n"], s["mean"], s["std"], s["min"], s["max"]) for c, s in zip(cols, moments)]
+    listed = spark.createDataFrame(rows, "column string, n long, mean double, std double, min double, max double")
+    return listed.join(exact, "column", "left").select("column", "n", "mean", "std", "min", *quartiles, "max")
 
 
 def column_profile(features: DataFrame) -> DataFrame:

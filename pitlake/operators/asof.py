@@ -52,7 +52,8 @@ def asof_join(
     )
     stacked = packed_right.unionByName(packed_left)
     matched = stacked.withColumn("_m", F.last("_r", ignorenulls=True).over(w)).where(F.col("_side") == 1)
+    # The key comes from the window's partition column, so that a filter on it moves below the window.
     return matched.select(
-        *[F.col(f"_l.{c}").alias(c) for c in left_cols],
+        *[F.col("_k" if c == by else f"_l.{c}").alias(c) for c in left_cols],
         *[F.col(f"_m.{c}").alias(c) for c in right_columns],
     )

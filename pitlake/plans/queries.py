@@ -363,8 +363,7 @@ def rebased_prices(spark, data_dir):
 
 def sector_performance(spark, data_dir):
     """Equal-weight rebased level per sector and day."""
-    d = _d(spark, data_dir)
-    return an.sector_performance(an.rebased_prices(d.valid), d.valid)
+    return an.sector_performance(_d(spark, data_dir).valid)
 
 
 def feature_correlations(spark, data_dir):

@@ -1,11 +1,10 @@
 """Upserted tables kept current by Structured Streaming.
 
 Both tables keep, per key, the greatest value of an associative and
-idempotent aggregate (``max`` of a struct).  A streaming aggregation holds
-the current winner per key in the checkpointed state store; every
-micro-batch writes the winners of the keys it touched to the table folder as
-``batch=<id>``.  A batch that is re-run after a failure overwrites its own
-folder, so replays never duplicate.  Readers reduce the batch folders with
+idempotent aggregate (``max`` of a struct).  Every micro-batch writes the
+winners among its own rows to the table folder as ``batch=<id>``; the stream
+itself keeps no state, however many keys it has seen.  A batch that is re-run
+after a failure overwrites its own folder, so replays never duplicate.  Readers reduce the batch folders with
 the same aggregate, which makes arrival order, late rows and repeated rows
 irrelevant to the result.
 
@@ -34,18 +33,17 @@ FACT_KEY = ["cik", "tag", "unit", "period_end", "form"]
 FACT_COLUMNS = ["cik", "tag", "period_end", "form", "filed", "value", "unit", "list_pos"]
 
 
-def _batch_writer(table_path: str):
+def _batch_writer(winners, table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch={batch_id}")
+        winners(batch).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch={batch_id}")
 
     return write
 
 
-def _start(updates: DataFrame, table_path: str, checkpoint_path: str, available_now: bool) -> StreamingQuery:
+def _start(rows: DataFrame, winners, table_path: str, checkpoint_path: str, available_now: bool) -> StreamingQuery:
     writer = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_batch_writer(table_path))
+        rows.writeStream.option("checkpointLocation", checkpoint_path)
+        .foreachBatch(_batch_writer(winners, table_path))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -69,7 +67,7 @@ def start_bar_upserts(
     stops; otherwise it keeps running.  Restarting with the same
     ``checkpoint_path`` resumes where it stopped.
     """
-    return _start(bar_winners(bars), table_path, checkpoint_path, available_now)
+    return _start(bars, bar_winners, table_path, checkpoint_path, available_now)
 
 
 def current_bars(spark: SparkSession, table_path: str) -> DataFrame:
@@ -100,7 +98,7 @@ def start_fact_upserts(
     facts: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
     """Upsert a stream of filed facts into the latest-facts table at ``table_path``."""
-    return _start(fact_winners(facts), table_path, checkpoint_path, available_now)
+    return _start(facts, fact_winners, table_path, checkpoint_path, available_now)
 
 
 def current_latest_facts(spark: SparkSession, table_path: str, units=PREFERRED_UNITS) -> DataFrame:

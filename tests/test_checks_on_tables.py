@@ -74,7 +74,7 @@ def test_rebased_prices_and_sector_performance(features, valid_pd):
                 levels.setdefault((d, s), []).append(lv)
     rebased = an.rebased_prices(valid)
     _same(_rows(rebased, ["ticker", "date", "level"]), want)
-    got = _rows(an.sector_performance(rebased, valid), ["date", "gics_sector", "level"])
+    got = _rows(an.sector_performance(valid), ["date", "gics_sector", "level"])
     _same(got, [(d, s, sum(v) / len(v)) for (d, s), v in levels.items()])
 
 

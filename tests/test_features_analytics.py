@@ -172,7 +172,10 @@ def test_density_matches_direct_sum(spark):
 def test_summary_statistics_match_numpy(spark):
     df, rows = _valid(spark)
     df = df.withColumn("const", F.lit(2.0)).withColumn("empty", F.lit(None).cast("double"))
-    stats = {r.column: r for r in an.summary_statistics(df, partitions=5).collect()}
+    # The low accuracy makes 400 rows enough for the sketch's bounds to be used.
+    rough, fine = (an.summary_statistics(df, accuracy=n).orderBy("column").collect() for n in (100, 10_000))
+    assert rough == fine
+    stats = {r.column: r for r in fine}
     for name, i in (("adj_close", 3), ("pe_ratio", 5), ("volatility_30d", 9)):
         vals = np.array([r[i] for r in rows if r[i] is not None])
         s = stats[name]
