@@ -178,5 +178,6 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                             )
                         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    paths = index.select("path").distinct()
+    # A fixed number of partitions: the short list of paths would otherwise end in one task, which then reads everything.
+    paths = index.select("path").distinct().repartition(2 * index.sparkSession.sparkContext.defaultParallelism, "path")
     return paths.mapInArrow(read, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long")
