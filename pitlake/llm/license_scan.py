@@ -1,7 +1,8 @@
 """License notices in documents: fixed phrases, and notices by set similarity.
 
-A line of text holds a notice if it contains nearly all words of a template. The join that finds such lines is exact.
-Words are ordered by how often they occur in all documents, the rarest first. A line
+A block of text holds a notice if it contains nearly all words of a template. Blocks are the lines of a text and, as notices
+are often wrapped, overlapping runs of words across line ends. The join that finds such blocks is exact.
+Words are ordered by how often they occur in all documents, the rarest first. A block
 can reach the threshold only if it shares one of a template's first few words in this order (prefix filter), has
 enough template words (length filter) and enough of them left behind the first shared one
 (positional filter); what remains is verified.
@@ -82,10 +83,11 @@ def phrase_places(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
 
 
 def similar_notices(docs: DataFrame, templates: list[tuple[str, str]], containment: float = CONTAINMENT) -> DataFrame:
-    """Documents with a line that contains at least ``containment`` of a template's different words.
+    """Documents with a block that contains at least ``containment`` of a template's different words.
 
     Returns ``doc_id``, ``text_key``, ``labels`` (an array) and ``score``, the largest containment. Templates are few, so
-    the lists made from them are plain literals. A notice that runs over several lines is not put together.
+    the lists made from them are plain literals. A notice over several lines is found if it is at most twice as long as
+    the longest template, which leaves room for comment signs and added words.
     """
     spark = docs.sparkSession
     sets = [(label, sorted(set(text.split()))) for label, text in templates]
@@ -96,24 +98,33 @@ def similar_notices(docs: DataFrame, templates: list[tuple[str, str]], containme
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
     rank = {w: k for k, w in enumerate(order, 1)}
 
-    index = []
+    index, groups = [], []
     for label, own in sets:
         ranks = sorted(rank[w] for w in own)
         need = math.ceil(containment * len(ranks) - 1e-9)
         index += [{"label": label, "template": ranks, "need": need, "place": k, "rank": r} for k, r in enumerate(ranks[: len(ranks) - need + 1])]
+        size = len(ranks) - need + 1
+        groups.append([[order[r - 1] for r in ranks[k : k + size]] for k in range(0, len(ranks) - size + 1, size)])
     index_type = "array<struct<label string, template array<int>, need int, place int, rank int>>"
     prefixes = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(index)), index_type)))
 
-    # A line without a word of any prefix can't match; looking for these in whole texts first spares most of them.
-    starts = sorted({order[row["rank"] - 1] for row in index})
-    has_start = lambda column: reduce(or_, (F.contains(column, F.lit(w)) for w in starts))
-    texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.lower("text").alias("lowered")).where(has_start("lowered"))
-    lines = texts.select("doc_id", "text_key", F.explode(F.split("lowered", "\n")).alias("line")).where(has_start("line"))
+    # One word more than a match may lack: of each group of so many template words it has at least one. Looking for these in
+    # whole texts first spares most of them.
+    has_any = lambda column, words: reduce(or_, (F.contains(column, F.lit(w)) for w in words))
+    may_match = lambda column: reduce(or_, (reduce(and_, (has_any(column, words) for words in own)) for own in groups))
+    texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.lower("text").alias("lowered")).where(may_match("lowered"))
+    # Runs of three steps begin at every step, so any two steps of words lie whole in one. A text of one line needs none.
+    step = max(len(text.split()) for _, text in templates)
+    wrapped = F.regexp_extract_all("lowered", F.lit(LICENSE_WORD), F.lit(0))
+    texts = texts.withColumn("words", F.when(F.contains("lowered", F.lit("\n")), wrapped).otherwise(F.array().cast("array<string>")))
+    begins = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(step))
+    runs = F.transform(begins, lambda k: F.array_join(F.slice("words", k, 3 * step), " "))
+    blocks = texts.select("doc_id", "text_key", F.explode(F.concat(F.split("lowered", "\n"), runs)).alias("block")).where(may_match("block"))
     in_order = F.split(F.lit(" ".join(order)), " ")
-    line_words = F.array_distinct(F.regexp_extract_all("line", F.lit(LICENSE_WORD), F.lit(0)))
-    ranks = F.filter(F.transform(line_words, lambda w: F.array_position(in_order, w).cast("int")), lambda r: r > 0)
-    blocks = lines.select("doc_id", "text_key", F.sort_array(ranks).alias("ranks"))
-    shared = blocks.select("doc_id", "text_key", "ranks", F.posexplode("ranks").alias("at", "rank")).join(F.broadcast(prefixes), "rank")
+    block_words = F.array_distinct(F.regexp_extract_all("block", F.lit(LICENSE_WORD), F.lit(0)))
+    ranks = F.filter(F.transform(block_words, lambda w: F.array_position(in_order, w).cast("int")), lambda r: r > 0)
+    ranked = blocks.select("doc_id", "text_key", F.sort_array(ranks).alias("ranks"))
+    shared = ranked.select("doc_id", "text_key", "ranks", F.posexplode("ranks").alias("at", "rank")).join(F.broadcast(prefixes), "rank")
     enough = F.least(F.size("template") - F.col("place"), F.size("ranks") - F.col("at")) >= F.col("need")
     overlap = F.size(F.array_intersect("ranks", "template"))
     found = shared.where(enough).where(overlap >= F.col("need")).select("doc_id", "text_key", "label", (overlap / F.size("template")).alias("score"))

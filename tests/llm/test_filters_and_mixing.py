@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -100,6 +101,21 @@ def test_license_phrases_and_notices(spark):
     assert rows == {0: (2, 0, 8, ["mit"], ["mit"]), 1: (0, None, None, [], ["gpl"]), 2: (0, None, None, [], []), 3: (2, 0, 3, ["cc-by-nc"], ["cc-by-nc"])}
 
 
+def test_wrapped_license_notices(spark):
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal",
+        "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by",
+        "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file",
+    }
+    before = "Some words come first.\n" * 40
+    docs = [(f"{label} {width} {sign}", before[:-skip] + "\n" + textwrap.fill(text, width, initial_indent=sign, subsequent_indent=sign))
+            for label, text in notices.items() for width, sign, skip in ((72, "", 1), (72, " * ", 90), (40, "rem ", 200), (30, "# ", 333))]
+    found = license_notices(spark.createDataFrame(docs, "doc_id string, text string")).collect()
+    assert len(found) == 16
+    assert all(r.labels == [r.doc_id.split()[0]] and r.score == 1.0 for r in found)
+
+
 def test_secrets(spark):
     # Invented strings, not credentials.
     random = "kJ8sd7Fq2LmZx91QpTbVw0"
