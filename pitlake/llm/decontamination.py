@@ -4,7 +4,8 @@ Texts become templates: words are lower-cased and stripped of punctuation, and
 numbers, names and units are replaced by typed placeholders that keep their values as
 slots. Windows of template words are joined by hash. Where windows of an item meet a
 document, each of the item's slot values must stand for one value all along; a re-parameterised
-question passes this, a chance match of placeholders does not.
+question passes this, a chance match of placeholders does not. Items with hardly a window to tell them from chance, as they are
+short or full of numbers, are looked for as a whole.
 
 Before the join, windows are tested against a bitmap of the benchmark's window hashes. It has a fixed size,
 however large the benchmark, and lets nearly only true candidates leave the document's task.
@@ -25,6 +26,11 @@ ship_with_tasks(__name__)
 
 WINDOW, MIN_PLAIN_WORDS = 8, 5
 BITMAP_BITS = 24
+# Shorter items must be sentences of their own in a document.
+MIN_PHRASE = 4
+# Places among exact words differ from those in the template; this keeps the two apart.
+EXACT_PLACE = -(1 << 40)
+BASE = 0xD6E8FEB86659FD93
 UNITS = frozenset(
     "mm cm m km in inch inches ft foot feet yard yards mile miles mg g kg lb lbs oz pound pounds ton tons ml l liter liters litre litres "
     "s sec second seconds min minute minutes h hr hour hours day days week weeks month months year years "
@@ -76,6 +82,74 @@ def template(text: bytes | None, codes: WordCodes) -> tuple[np.ndarray, np.ndarr
     return code[~again], place[~again], words
 
 
+def in_bitmap(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    bit = hashes >> np.uint64(64 - BITMAP_BITS)
+    return (wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def run_hashes(code: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every run of ``length`` codes, in a time that doesn't grow with the length."""
+    if len(code) < length:
+        return np.zeros(0, np.uint64)
+    powers = lambda base: np.cumprod(np.full(len(code), base, np.uint64))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(code * powers(BASE))))
+    n = len(code) - length + 1
+    hashes = (sums[length:] - sums[:n]) * powers(pow(BASE, -1, 2**64))[:n]
+    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
+    return hashes ^ hashes >> np.uint64(29)
+
+
+def exact_codes(words: list[bytes], codes: WordCodes) -> tuple[np.ndarray, np.ndarray]:
+    """A hash per word, numbers and names included, and whether the word ends a sentence; punctuation alone doesn't count."""
+    code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
+    code = code[(code & np.uint64(4)) == 0]
+    return code >> np.uint64(8) << np.uint64(8), (code & np.uint64(8)) > 0
+
+
+def slots_of(code: np.ndarray, place: np.ndarray, words: list[bytes], start: int, length: int) -> list[str]:
+    """Words behind the placeholders among ``length`` template words."""
+    return [words[place[j]].strip(b".,;:!?\"'()").decode("utf-8", "replace") for j in range(start, start + length) if code[j] < 256]
+
+
+def whole_item(text: bytes | None, codes: WordCodes) -> list[tuple[int, int, list[str], str, int]]:
+    """``(hash, place, slot values, kind, length)`` of a whole item: its exact words, and its template unless this is short or has few different plain words."""
+    out = []
+    code, place, words = template(text, codes)
+    if len(code) >= WINDOW and len(np.unique(code[code > 255])) >= MIN_PLAIN_WORDS:
+        # A name at the beginning looks like a plain word there, and like a name elsewhere.
+        first = int(codes[words[place[0]]] & 3 == NAME)
+        length = len(code) - first
+        out.append((int(run_hashes(code[first:], length)[0].view(np.int64)), 0, slots_of(code, place, words, first, length), "template", length))
+    exact, _ = exact_codes(words, codes)
+    if len(exact):
+        out.append((int(run_hashes(exact, len(exact))[0].view(np.int64)), EXACT_PLACE, [], "exact", len(exact)))
+    return out
+
+
+def whole_matches(text: bytes | None, codes: WordCodes, wanted: np.ndarray, lengths: dict[str, list[int]]) -> list[tuple[int, int, list[str]]]:
+    """``(hash, place, slot values)`` of runs as long as whole items whose hashes are in the bitmap ``wanted``.
+
+    Runs of few words are everyday phrases, so they count only as sentences of their own.
+    """
+    out = []
+    if lengths["template"]:
+        code, place, words = template(text, codes)
+        for length in lengths["template"]:
+            hashes = run_hashes(code, length)
+            out += [(int(hashes[k].view(np.int64)), k, slots_of(code, place, words, k, length)) for k in np.flatnonzero(in_bitmap(hashes, wanted)).tolist()]
+    if lengths["exact"]:
+        exact, ends = exact_codes((text or b"").split(), codes)
+        begins = np.concatenate(([True], ends[:-1]))[: len(ends)]
+        ends[-1:] = True
+        for length in lengths["exact"]:
+            hashes = run_hashes(exact, length)
+            found = in_bitmap(hashes, wanted)
+            if length < MIN_PHRASE:
+                found &= begins[: len(found)] & ends[length - 1 :][: len(found)]
+            out += [(int(hashes[k].view(np.int64)), k, []) for k in np.flatnonzero(found).tolist()]
+    return out
+
+
 def windows(text: bytes | None, codes: WordCodes, wanted: np.ndarray | None = None) -> list[tuple[int, int, list[str]]]:
     """``(hash, place, slot values)`` of the template windows with enough plain words, all or those in the bitmap ``wanted``."""
     code, place, words = template(text, codes)
@@ -89,32 +163,37 @@ def windows(text: bytes | None, codes: WordCodes, wanted: np.ndarray | None = No
         plain += code[k : k + n] > 255
     found = plain >= MIN_PLAIN_WORDS
     if wanted is not None:
-        bit = hashes >> np.uint64(64 - BITMAP_BITS)
-        found &= (wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-    out = []
-    for k in np.flatnonzero(found).tolist():
-        slots = [words[place[j]].strip(b".,;:!?\"'()").decode("utf-8", "replace") for j in range(k, k + WINDOW) if code[j] < 256]
-        out.append((int(hashes[k].view(np.int64)), k, slots))
-    return out
+        found &= in_bitmap(hashes, wanted)
+    return [(int(hashes[k].view(np.int64)), k, slots_of(code, place, words, k, WINDOW)) for k in np.flatnonzero(found).tolist()]
+
 
+def _windows_of(rows: DataFrame, wanted=None, lengths: dict[str, list[int]] | None = None) -> DataFrame:
+    """Windows of ``rows`` (``id``, ``text``): ``id``, ``hash``, ``place``, ``slots``, ``of``, ``kind`` and ``length``.
 
-def _windows_of(rows: DataFrame, wanted=None) -> DataFrame:
-    """Windows of ``rows`` (``id``, ``text``), all or those in the broadcast bitmap ``wanted``: ``id``, ``hash``, ``place``, ``slots``, and ``of``, the number of all of the text's windows."""
-    schema = pa.schema([("hash", pa.int64()), ("place", pa.int64()), ("slots", pa.list_(pa.string())), ("of", pa.int64())])
+    Without ``wanted`` the rows are items: all windows, and the whole item where it has fewer than two; ``of`` is the number
+    of windows, at least 1. With the broadcast bitmap ``wanted`` they are documents: windows in it, and runs of ``lengths``.
+    """
+    schema = pa.schema([("hash", pa.int64()), ("place", pa.int64()), ("slots", pa.list_(pa.string())), ("of", pa.int64()), ("kind", pa.string()), ("length", pa.int64())])
 
     def batches(parts):
         codes = WordCodes()
         for part in parts:
             found, owners = [], []
             for k, text in enumerate(part.column("text").cast(pa.binary())):
-                own = windows(text.as_py(), codes, wanted and wanted.value)
-                found += [{"hash": h, "place": p, "slots": s, "of": len(own)} for h, p, s in own]
+                text = text.as_py()
+                own = [(*w, "window", WINDOW) for w in windows(text, codes, wanted and wanted.value)]
+                of = max(1, len(own))
+                if wanted:
+                    own += [(*w, "whole", None) for w in whole_matches(text, codes, wanted.value, lengths)]
+                elif len(own) < 2:
+                    own += whole_item(text, codes)
+                found += [{"hash": h, "place": p, "slots": s, "of": of, "kind": kind, "length": n} for h, p, s, kind, n in own]
                 owners += [k] * len(own)
             values = pa.RecordBatch.from_pylist(found, schema)
             yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(owners, pa.int64())), *values.columns], ["id", *schema.names])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.select("id", "text").mapInArrow(batches, f"id {kind}, hash long, place long, slots array<string>, of long")
+    return rows.select("id", "text").mapInArrow(batches, f"id {kind}, hash long, place long, slots array<string>, of long, kind string, length long")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.25) -> DataFrame:
@@ -122,8 +201,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.25)
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. ``share`` is the part of an item's windows found in the
     document one after the other with consistent slots; pairs from ``min_share`` on are returned. Items
-    of fewer template words than a window can't be told from chance and are never found. Null texts
-    have no windows. Rows of one id count as one document.
+    with fewer than two windows are also found as a whole, which counts as a window: word for word and, unless they are short, by
+    template. Null texts have no windows. Rows of one id count as one document.
     """
     spark = docs.sparkSession
     items = _windows_of(benchmark.select(F.col("item_id").alias("id"), "text"))
@@ -133,7 +212,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.25)
     for part, bits in maps.collect():  # 512 maps of 4 KB at most
         wanted[part * 4096 : (part + 1) * 4096] = np.frombuffer(bits, np.uint8)
     held = spark.sparkContext.broadcast(wanted)
-    found = _windows_of(docs.select(F.col("doc_id").alias("id"), "text"), held)
+    lengths = {"template": [], "exact": []}
+    for kind, length in items.where("kind != 'window'").select("kind", "length").distinct().collect():  # lengths of unusual items, in words
+        lengths[kind].append(length)
+    found = _windows_of(docs.select(F.col("doc_id").alias("id"), "text"), held, lengths)
     pairs = found.alias("d").join(items.alias("b"), F.col("d.hash") == F.col("b.hash"))
     pairs = pairs.select(
         F.col("d.id").alias("doc_id"),
@@ -145,7 +227,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.25)
     )
     # A passage lies at one shift; its slots are few, as an item has only so many words.
     runs = pairs.groupBy("doc_id", "item_id", "shift").agg(
-        F.count_distinct("place").alias("matched"), F.max("windows").alias("windows"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
+        F.least(F.count_distinct("place"), F.max("windows")).alias("matched"), F.max("windows").alias("windows"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
     )
     consistent = F.size("slots") == F.size(F.array_distinct(F.col("slots.item")))
     best = runs.where(consistent).groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched"), F.max("windows").alias("windows"))

@@ -60,6 +60,20 @@ def test_reparameterised_item_is_found(spark):
     assert contaminated(mixed, twice).count() == 0
 
 
+def test_items_without_windows_are_found(spark):
+    numbers = "Ann gave Bob 3 apples, Carl 5 pears and Dora 7 plums"
+    items = spark.createDataFrame([(1, numbers), (2, "What is 7 times 8?"), (3, "Why not?"), (4, "1 2 3 4 5 6 7 8 9 10"), (5, "If Ann has 3 and Bob 5 then Ann and Bob have 8")], "item_id long, text string")
+    texts = [
+        f"It says that {numbers} today.", "Then Tim gave Al 4 apples, Eve 6 pears and Joe 9 plums.", "Then Tim gave Al 4 apples, Eve 6 pears and Joe 9 nuts.",
+        "Tell me what is 7 times 8 now.", "What is 7 times 9?", "He left. Why not? She did.", "I see why not all of them", "11 12 13 14 15 16 17 18 19 20 21", "0 1 2 3 4 5 6 7 8 9 10", "", None,
+        "see If Ann has 3 and Bob 5 then Ann and Bob have 8",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contaminated(docs, items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (1, 1), (3, 2), (5, 3), (8, 4), (11, 5)}
+    assert all(r.share == 1 for r in found)
+
+
 def test_classifier_separates_held_out_texts(spark):
     good = [f"the quiet river runs past village number {k}" for k in range(60)]
     bad = [f"BUY!!! $$$ {k} NOW!!! $$$" for k in range(60)]
