@@ -168,12 +168,12 @@ def windows(text: bytes | None, codes: WordCodes, wanted: np.ndarray | None = No
 
 
 def _windows_of(rows: DataFrame, wanted=None, lengths: dict[str, list[int]] | None = None) -> DataFrame:
-    """Windows of ``rows`` (``id``, ``text``): ``id``, ``hash``, ``place``, ``slots``, ``of``, ``kind`` and ``length``.
+    """Windows of ``rows`` (``id``, ``text``): ``id``, ``hash``, ``place``, ``slots``, ``of``, ``kind``, ``length`` and ``words`` (of the text).
 
     Without ``wanted`` the rows are items: all windows, and the whole item where it has fewer than two; ``of`` is the number
     of windows, at least 1. With the broadcast bitmap ``wanted`` they are documents: windows in it, and runs of ``lengths``.
     """
-    schema = pa.schema([("hash", pa.int64()), ("place", pa.int64()), ("slots", pa.list_(pa.string())), ("of", pa.int64()), ("kind", pa.string()), ("length", pa.int64())])
+    schema = pa.schema([("hash", pa.int64()), ("place", pa.int64()), ("slots", pa.list_(pa.string())), ("of", pa.int64()), ("kind", pa.string()), ("length", pa.int64()), ("words", pa.int64())])
 
     def batches(parts):
         codes = WordCodes()
@@ -182,25 +182,25 @@ def _windows_of(rows: DataFrame, wanted=None, lengths: dict[str, list[int]] | No
             for k, text in enumerate(part.column("text").cast(pa.binary())):
                 text = text.as_py()
                 own = [(*w, "window", WINDOW) for w in windows(text, codes, wanted and wanted.value)]
-                of = max(1, len(own))
+                of, n_words = max(1, len(own)), len((text or b"").split())
                 if wanted:
                     own += [(*w, "whole", None) for w in whole_matches(text, codes, wanted.value, lengths)]
                 elif len(own) < 2:
                     own += whole_item(text, codes)
-                found += [{"hash": h, "place": p, "slots": s, "of": of, "kind": kind, "length": n} for h, p, s, kind, n in own]
+                found += [{"hash": h, "place": p, "slots": s, "of": of, "kind": kind, "length": n, "words": n_words} for h, p, s, kind, n in own]
                 owners += [k] * len(own)
             values = pa.RecordBatch.from_pylist(found, schema)
             yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(owners, pa.int64())), *values.columns], ["id", *schema.names])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.select("id", "text").mapInArrow(batches, f"id {kind}, hash long, place long, slots array<string>, of long, kind string, length long")
+    return rows.select("id", "text").mapInArrow(batches, f"id {kind}, hash long, place long, slots array<string>, of long, kind string, length long, words long")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.25) -> DataFrame:
     """Documents that hold benchmark items: ``(doc_id, item_id, matched, windows, share)``.
 
-    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. ``share`` is the part of an item's windows found in the
-    document one after the other with consistent slots; pairs from ``min_share`` on are returned. Items
+    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. ``share`` is the part of an item's windows found near each other in the
+    document with consistent slots, also with words added or missing between them; pairs from ``min_share`` on are returned. Items
     with fewer than two windows are also found as a whole, which counts as a window: word for word and, unless they are short, by
     template. Null texts have no windows. Rows of one id count as one document.
     """
@@ -223,14 +223,31 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.25)
         (F.col("d.place") - F.col("b.place")).alias("shift"),
         F.col("b.place").alias("place"),
         F.col("b.of").alias("windows"),
+        F.col("b.words").alias("words"),
         F.arrays_zip(F.col("b.slots").alias("item"), F.col("d.slots").alias("doc")).alias("slots"),
     )
-    # A passage lies at one shift; its slots are few, as an item has only so many words.
+    # An unchanged passage lies at one shift; its slots are few, as an item has only so many words.
     runs = pairs.groupBy("doc_id", "item_id", "shift").agg(
-        F.least(F.count_distinct("place"), F.max("windows")).alias("matched"), F.max("windows").alias("windows"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
+        F.collect_set("place").alias("places"), F.max("windows").alias("windows"), F.max("words").alias("words"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
     )
-    consistent = F.size("slots") == F.size(F.array_distinct(F.col("slots.item")))
-    best = runs.where(consistent).groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched"), F.max("windows").alias("windows"))
+    one_value_each = lambda slots: F.size(slots) == F.size(F.array_distinct(F.transform(slots, lambda s: s["item"])))
+    runs = runs.where(one_value_each(F.col("slots")))
+    # Each added or missing word begins a new shift. Bands are as wide as the item and overlap by half, so shifts up to half
+    # an item apart share one; a band has few shifts, however long the document.
+    band = lambda ahead: F.floor((F.col("shift") + ahead) / F.col("words"))
+    near = runs.withColumn("band", F.explode(F.array(2 * band(F.lit(0)), 2 * band(F.floor(F.col("words") / 2)) + 1)))
+    near = near.groupBy("doc_id", "item_id", "band").agg(
+        F.max("windows").alias("windows"), F.sort_array(F.collect_list(F.struct(F.size("places").alias("n"), "shift", "places", "slots")), asc=False).alias("runs")
+    )
+
+    def add(done, run):
+        """The longest run comes first; others join it if the slots stay consistent."""
+        slots = F.array_union(done["slots"], run["slots"])
+        return F.when(one_value_each(slots), F.struct(F.array_union(done["places"], run["places"]).alias("places"), slots.alias("slots"))).otherwise(done)
+
+    none = F.struct(F.array().cast("array<bigint>").alias("places"), F.array().cast(runs.schema["slots"].dataType).alias("slots"))
+    matched = F.aggregate("runs", none, add, lambda done: F.size(done["places"])).cast("long")
+    best = near.groupBy("doc_id", "item_id").agg(F.max(F.least(matched, "windows")).alias("matched"), F.max("windows").alias("windows"))
     return best.withColumn("share", F.col("matched") / F.col("windows")).where(F.col("share") >= min_share)
 
 

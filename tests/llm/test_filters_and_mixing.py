@@ -74,6 +74,22 @@ def test_items_without_windows_are_found(spark):
     assert all(r.share == 1 for r in found)
 
 
+def test_item_with_added_words_is_found(spark):
+    words = [f"{a}{b}o" for a in "bdfgk" for b in ("al", "en", "il", "or", "ut", "ax", "ez", "im")]  # made up, 40 words
+    item = words[:]
+    item[4::10] = ["5"] * 4
+
+    def changed(numbers):
+        parts = [[*item[k : k + 4], n, *item[k + 5 : k + 10], "added"] for k, n in zip(range(0, 40, 10), numbers)]
+        return " ".join(w for part in parts for w in part)
+
+    items = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(item))], "item_id long, text string")
+    plain = " ".join(w + " added" * (k % 10 == 9) for k, w in enumerate(words))
+    # The last one has a different number for the item's only one in each part.
+    docs = spark.createDataFrame([(1, "so " * 30 + plain), (2, changed("6666")), (3, changed("6789"))], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id, r.matched, r.windows) for r in contaminated(docs, items).collect()} == {(1, 1, 12, 33), (2, 2, 12, 33)}
+
+
 def test_classifier_separates_held_out_texts(spark):
     good = [f"the quiet river runs past village number {k}" for k in range(60)]
     bad = [f"BUY!!! $$$ {k} NOW!!! $$$" for k in range(60)]
