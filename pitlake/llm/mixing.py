@@ -119,16 +119,11 @@ def mix(rows: DataFrame, weights=cycling_weights, share: float = 1.5, max_repeat
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document of ``docs`` as often as it is taken, with all its columns.
 
-    The last document of a run of blocks can be cut: it then gives its first words. Texts
-    without words have no size and are left out. ``n_chars``, where present, follows the text.
+    Documents are taken whole: where a run of blocks ends within one, it counts if at least half of its words are
+    taken. Texts without words have no size and are left out.
     """
     doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
     rows = docs.select(doc, "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("order_key"))
-    space = WORD.replace("^", "")
-    words = F.split(F.regexp_replace("doc.text", f"^{space}", ""), f"(?<={space.rstrip('+')})(?={WORD.rstrip('+')})")
-    part = (F.col("taken") % F.col("size")).cast("int")
-    texts = F.array_repeat("doc.text", (F.col("taken") / F.col("size")).cast("int"))
-    texts = F.when(part > 0, F.concat(texts, F.array(F.array_join(F.slice(words, F.lit(1), part), "")))).otherwise(texts)
-    taken = mix(rows, **options).where("taken > 0").select("doc", F.explode(texts).alias("mixed_text"))
-    columns = {"text": F.col("mixed_text"), "n_chars": F.length("mixed_text").cast("long")}
-    return taken.select(*[columns[c].alias(c) if c in columns else F.col(f"doc.`{c}`") for c in docs.columns])
+    times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    taken = mix(rows, **options).where("taken > 0").select("doc", F.explode(F.array_repeat(F.lit(1), times)))
+    return taken.select(*[F.col(f"doc.`{c}`") for c in docs.columns])

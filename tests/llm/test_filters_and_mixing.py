@@ -48,6 +48,14 @@ def test_mixed_documents_keep_columns(spark):
     assert mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_are_whole(spark):
+    texts = {f"{k} " + "word " * (5 + k % 90) for k in range(300)}
+    docs = spark.createDataFrame([(k, t, "ab"[k % 2]) for k, t in enumerate(sorted(texts))], "doc_id long, text string, source string")
+    out = [r.text for r in mixed_documents(docs, share=0.7).collect()]
+    assert set(out) <= texts
+    assert sum(len(t.split()) for t in out) == pytest.approx(0.7 * sum(len(t.split()) for t in texts), rel=0.02)
+
+
 def test_reparameterised_item_is_found(spark):
     items = spark.createDataFrame([(1, ITEM), (2, None), (3, "too short")], "item_id long, text string")
     changed = ITEM.replace("Ruth", "Amy").replace("12 kg", "75 lb").replace("3 sheep", "9 sheep")
