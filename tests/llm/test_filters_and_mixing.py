@@ -154,6 +154,16 @@ def test_wrapped_license_notices(spark):
     assert all(r.labels == [r.doc_id.split()[0]] and r.score == 1.0 for r in found)
 
 
+def test_secrets_of_letters_and_short_ones(spark):
+    # Invented strings, not credentials.
+    secrets = ["qzvkxjwpbhtgfmcd", "XkQvZjWpRbGtHxLq", "x7Kq9ZvW3j"]
+    usual = "the international handbook describes everything about regulations and responsibilities in considerable detail ======== "
+    docs = spark.createDataFrame([(k, f"{usual}{s} CONSIDERABLE") for k, s in enumerate(secrets)], "doc_id long, text string")
+    odds = log_odds(labelled_samples(spark.createDataFrame([(k, usual) for k in range(50)], "doc_id long, text string")))
+    found = secret_spans(docs, odds).select("doc_id", spans_text(F.col("spans")).alias("s")).collect()
+    assert {r.doc_id: r.s for r in found} == {k: f"random:{len(usual)}:{len(usual) + len(s)}" for k, s in enumerate(secrets)}
+
+
 def test_secrets(spark):
     # Invented strings, not credentials.
     random = "kJ8sd7Fq2LmZx91QpTbVw0"
