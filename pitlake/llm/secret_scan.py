@@ -81,7 +81,7 @@ def labelled_samples(docs: DataFrame) -> DataFrame:
     seeds = docs.sparkSession.range(SAMPLE_STRINGS)
     random = seeds.select(F.explode(F.array(*alphabets)).alias("text"), F.lit(True).alias("is_random"))
     numbers = seeds.where(F.col("id") < SAMPLE_STRINGS // 50).select(F.substring(F.regexp_replace(digest, "[a-f]", ""), 1, 12).alias("text"), F.lit(False).alias("is_random"))
-    sample = docs.select("text").limit(SAMPLE_DOCS)
+    sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE_DOCS)
     words = sample.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_=-]{3,}"), F.lit(0))).alias("text"))
     known = [F.col("text").rlike(f.pattern) for f in FORMS if f.group == 0]
     words = words.where(~(known[0] | known[1])).select(F.explode(F.array("text", F.upper("text"))).alias("text"), F.lit(False).alias("is_random"))

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from pitlake.llm import secret_scan
 from pitlake.llm.decontamination import contaminated, drop_contaminated
 from pitlake.llm.license_scan import license_notices
 from pitlake.llm.mixing import apportion, capped_targets, mix, mixed_documents
@@ -164,6 +165,13 @@ def test_secrets_of_letters_and_short_ones(spark):
     assert {r.doc_id: r.s for r in found} == {k: f"random:{len(usual)}:{len(usual) + len(s)}" for k, s in enumerate(secrets)}
 
 
+def test_sample_of_ordinary_words_ignores_row_order(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "SAMPLE_DOCS", 3)
+    rows = [(k, f"word{k}") for k in range(50)]
+    words = [{r.text for r in labelled_samples(spark.createDataFrame(x, "doc_id long, text string")).where("text like 'word%'").collect()} for x in (rows, rows[::-1])]
+    assert len(words[0]) == 3 and words[0] == words[1]
+
+
 def test_secrets(spark):
     # Invented strings, not credentials.
     random = "kJ8sd7Fq2LmZx91QpTbVw0"
