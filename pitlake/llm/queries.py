@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from pitlake.llm.common import read_table
 from pitlake.llm.decontamination import contaminated
+from pitlake.llm.hard_negatives import hard_negatives
 from pitlake.llm.license_scan import license_notices
 from pitlake.llm.mixing import mix, word_count
+from pitlake.llm.permutation_index import build_index, search
 from pitlake.llm.quality_classifier import fit_quality_model, with_quality
 from pitlake.llm.quality_rules import judged
 from pitlake.llm.secret_scan import labelled_samples, log_odds, secret_spans, spans_text
 from pitlake.llm.sharding import shard_by_size
 from pitlake.llm.simhash_dedup import near_duplicates
 from pitlake.llm.token_files import read_token_files, write_token_files
+from pitlake.llm.vector_blocks import is_finite
 from pitlake.llm.warc_bundles import read_archives, write_archives
 from pitlake.session import materialize, scratch_path
 
@@ -121,3 +124,23 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     found = secret_spans(docs, log_odds(labelled_samples(docs)))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, ("assign", "access", "hex")), F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding: ten for each of its five best positives.
+
+    Components are scored in 256ths. Every seventh row has the next label, as if mislabelled.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    # Infinite components have no whole number; a null vector excludes the row.
+    vector = F.when(is_finite(F.col("embedding")), whole)
+    rows = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), vector.alias("vector"))
+    return hard_negatives(rows, rows.where("id % 100 = 0"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth one."""
+    rows = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = search(build_index(rows, neighbours=20), rows.where("id % 20 = 0"), neighbours=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
