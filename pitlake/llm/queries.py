@@ -22,6 +22,7 @@ from pitlake.llm.quality_rules import judged
 from pitlake.llm.secret_scan import labelled_samples, log_odds, secret_spans, spans_text
 from pitlake.llm.sharding import shard_by_size
 from pitlake.llm.simhash_dedup import near_duplicates
+from pitlake.llm.token_alignment import token_groups, with_link_counts
 from pitlake.llm.token_files import read_token_files, write_token_files
 from pitlake.llm.vector_blocks import is_finite
 from pitlake.llm.warc_bundles import read_archives, write_archives
@@ -40,9 +41,9 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
 
 
-def default_tokenizer() -> str:
-    """The word tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str) -> str:
+    """A file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def written_tokens(docs: DataFrame) -> DataFrame:
     """Write token files of ``docs`` to a new shared folder and describe each document read back from them."""
     folder = scratch_path(docs.sparkSession, "token-files")
-    read = read_token_files(write_token_files(docs, default_tokenizer(), folder, END_OF_DOCUMENT), folder)
+    read = read_token_files(write_token_files(docs, tokenizer_path("word_bpe_49k.json"), folder, END_OF_DOCUMENT), folder)
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -144,3 +145,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     found = search(build_index(rows, neighbours=20), rows.where("id % 20 = 0"), neighbours=20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer cover each document, and how usual their links are."""
+    docs = read_table(spark, data_dir, "documents")
+    found = token_groups(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    rows = with_link_counts(found.withColumn("groups_sha256", digest).drop("groups"))
+    return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
