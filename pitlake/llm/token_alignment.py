@@ -33,7 +33,7 @@ ship_with_tasks(__name__)
 # Characters in one range of a long document, and fragments joined in one step.
 RANGE_CHARACTERS, FAN_IN = 1 << 15, 8
 # Words whose tokens a worker remembers before it starts anew.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 # Pairs of token ids whose counts are sent to all machines, the most frequent first; others are joined by a shuffle.
 BROADCAST_PAIRS = 500_000
 
@@ -173,42 +173,48 @@ class Tokenizers:
         self.counts = np.zeros((4, CACHED_WORDS + 1), np.int64)  # tokens of either, groups, whether the text was changed
         self.pair_starts, self.pairs = np.zeros(CACHED_WORDS + 2, np.int64), np.zeros(1 << 20, np.int64)
 
-    def encoded(self, words: list[str]) -> tuple[list[list[list[int]]], np.ndarray]:
-        """Both tokenizers' ids of each word after a space, and whether both kept its bytes."""
-        ids = [[e.ids for e in self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)], self.b.encode(words, num_threads=1)]
-        texts = [b" " + w.encode() for w in words]
-        same = [[b"".join(map(names.__getitem__, x)) == text for x, text in zip(some, texts)] for some, names in zip(ids, (self.a_bytes, self.b_bytes))]
-        return ids, np.logical_and(*np.array(same, bool).reshape(2, -1))
+    def encoded(self, words: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Both tokenizers' ids of all words, each after a space, their number in each word, and whether a word kept its bytes."""
+        text, ends = " " + " ".join(words), np.cumsum([1 + len(w.encode()) for w in words])
+        ids = [np.array(x, np.int64) for x in (self.a.encode(text, add_special_tokens=False).ids, self.b.encode(text[1:]))]
+        whole = all(b"".join(map(names.__getitem__, x.tolist())) == text.encode() for x, names in zip(ids, (self.a_bytes, self.b_bytes)))
+        if len(words) > 1 and not (whole and all(w == w.strip() for w in words)):
+            each = [self.encoded([w]) for w in words]
+            return [np.concatenate([ids[k] for ids, _, _ in each]) for k in (0, 1)], np.concatenate([n for _, n, _ in each], 1), np.concatenate([w for _, _, w in each])
+        if len(words) == 1:
+            return ids, np.array([[len(x)] for x in ids]), np.array([whole])
+        last = [np.searchsorted(np.cumsum(sizes[x]), ends, "right") for x, sizes in zip(ids, self.sizes)]
+        return ids, np.diff(last, prepend=0), np.ones(len(words), bool)
 
     def tokens(self, word: str) -> tuple[list[Token], bool]:
         """Tokens of one word after a space, in the order of their ends, and whether both tokenizers kept its bytes."""
-        ids, whole = self.encoded([word])
-        ends = [np.cumsum(sizes[some[0]]).tolist() for some, sizes in zip(ids, self.sizes)]
-        tokens = [(bool(k), *t) for k, (some, e) in enumerate(zip(ids, ends)) for t in zip(some[0], e)]
+        ids, _, whole = self.encoded([word])
+        tokens = [(bool(k), *t) for k, (x, sizes) in enumerate(zip(ids, self.sizes)) for t in zip(x.tolist(), np.cumsum(sizes[x]).tolist())]
         return sorted(tokens, key=lambda t: t[2]), bool(whole[0])
 
     def learn(self, words: list[str]) -> None:
         """Align words that aren't known."""
-        first, new = len(self.groups), slice(len(self.groups), len(self.groups) + len(words))
-        self.number.update(zip(words, range(first, new.stop)))
-        ids, whole = self.encoded(words)
-        self.counts[:2, new] = [np.fromiter(map(len, some), np.int64, len(some)) for some in ids]
-        self.counts[3, new] = ~whole
+        for k in range(0, len(words), 1000):
+            self._learn(words[k : k + 1000])
+
+    def _learn(self, words: list[str]) -> None:
+        first, end = len(self.groups), len(self.groups) + len(words)
+        self.number.update(zip(words, range(first, end)))
+        ids, n_tokens, whole = self.encoded(words)
+        kept, links = first + np.flatnonzero(whole), np.zeros(len(words), np.int64)
+        self.counts[:2, first:end], self.counts[3, first:end] = n_tokens, ~whole
         self.groups += [b""] * len(words)
-        n_pairs = np.zeros(len(words), np.int64)
-        if whole.any():
-            kept = np.flatnonzero(whole)
-            flat = [np.fromiter(chain.from_iterable(some[k] for k in kept.tolist()), np.int64) for some in ids]
-            ends = [np.cumsum(sizes[x]) for x, sizes in zip(flat, self.sizes)]
-            text_ends = ends[0][np.cumsum(self.counts[0, first + kept]) - 1]
-            groups, self.counts[2, first + kept], pairs, n_pairs[kept] = closed_groups(flat, ends, text_ends)
+        if len(kept):
+            ids = [x[np.repeat(whole, n)] for x, n in zip(ids, n_tokens)]
+            ends = [np.cumsum(sizes[x]) for x, sizes in zip(ids, self.sizes)]
+            groups, self.counts[2, kept], pairs, links[whole] = closed_groups(ids, ends, ends[0][np.cumsum(n_tokens[0, whole]) - 1])
             for k, text in zip(kept.tolist(), groups):
-                self.groups[first + k] = text
+                self.groups[k] = text
             begin = self.pair_starts[first]
             if begin + len(pairs) > len(self.pairs):
                 self.pairs = np.resize(self.pairs, 2 * (begin + len(pairs)))
             self.pairs[begin : begin + len(pairs)] = pairs
-        self.pair_starts[first + 1 : new.stop + 1] = self.pair_starts[first] + np.cumsum(n_pairs)
+        self.pair_starts[first + 1 : end + 1] = self.pair_starts[first] + np.cumsum(links)
 
     def aligned(self, texts: list[str]) -> list[Fragment]:
         """Closed fragments of whole texts, or of parts of texts between words, each after a space."""
