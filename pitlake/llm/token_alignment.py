@@ -367,31 +367,30 @@ def token_groups(docs: DataFrame, byte_level_path: str, pieces_path: str, range_
             keys = ["doc_id", "text_key", "copies", "part"]
             yield pa.RecordBatch.from_arrays([*map(batch.column, keys), *_columns(found, parts)], [*keys, *parts.names])
 
-    def join(table):
+    def join(table, last=False):
         table = table.sort_by("part")
         rows = table.select(parts.names).to_pylist()
         tokens = lambda some: tuple((t["in_b"], t["id"], t["end"]) for t in some)
         found = reduce(joined, (Fragment(**row | {c: tokens(row[c]) for c in ("head", "tail")}) for row in rows))
-        first = table.slice(0, 1)
+        found, first = document(found) if last else found, table.slice(0, 1)
         keys = [first.column("doc_id"), first.column("text_key"), first.column("copies"), pa.array([first.column("part")[0].as_py() // FAN_IN])]
         return pa.Table.from_arrays([*keys, *_columns([found], parts)], ["doc_id", "text_key", "copies", "part", *parts.names])
 
+    def join_last(table):
+        return join(table, last=True)
+
     keys, spread = RANGE.format(kind=kind), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.where(is_long).groupBy("doc_id", "text").agg(F.count("*").alias("copies")).select("doc_id", text_key(F.col("text")).alias("text_key"), "copies", "text")
     ranges = texts.mapInArrow(cut, f"{keys}, at long, low long, high long, words string").repartition(spread)
     long = materialize(ranges.mapInArrow(fragments, f"{keys}, {FRAGMENT}"))
     left = (long.agg(F.max("part")).first()[0] or 0) + 1
-    while left > 1:
-        long = long.groupBy("doc_id", "text_key", F.floor(F.col("part") / FAN_IN)).applyInArrow(join, f"{keys}, {FRAGMENT}")
-        left = -(-left // FAN_IN)
-
-    def finish(batches):
-        tokens = lambda some: tuple((t["in_b"], t["id"], t["end"]) for t in some)
-        for batch in batches:
-            done = [document(Fragment(**row | {c: tokens(row[c]) for c in ("head", "tail")})) for row in batch.select(parts.names).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("copies"), *_columns(done, aligned)], ["doc_id", "copies", *aligned.names])
+    while left:
+        # A step has its own shuffle, so no task needs more than one Python worker.
+        step = join_last if left <= FAN_IN else join
+        long = long.groupBy("doc_id", "text_key", F.floor(F.col("part") / FAN_IN)).applyInArrow(step, f"{keys}, {FRAGMENT}")
+        left = 0 if left <= FAN_IN else -(-left // FAN_IN)
 
-    done = long.mapInArrow(finish, f"doc_id {kind}, copies long, {ALIGNED}")
+    done = long.select("doc_id", "copies", *aligned.names)
     copies = done.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copy", "copies")
     return short.union(copies).withColumn("groups", F.col("groups").cast("string"))
 
