@@ -25,3 +25,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def text_key(text: Column) -> Column:
     """64-bit hash of a text; with the id it names a row even where ids repeat or are null."""
     return F.xxhash64(text)
+
+
+def unused_name(name: str, columns: list[str]) -> str:
+    """``name``, with underscores added while ``columns`` has it already, in either case."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

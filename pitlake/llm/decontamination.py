@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.llm.common import ship_with_tasks
+from pitlake.llm.common import ship_with_tasks, unused_name
+from pitlake.session import materialize
 
 ship_with_tasks(__name__)
 
@@ -205,7 +206,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.25)
     template. Null texts have no windows. Rows of one id count as one document.
     """
     spark = docs.sparkSession
-    items = _windows_of(benchmark.select(F.col("item_id").alias("id"), "text"))
+    items = materialize(_windows_of(benchmark.select(F.col("item_id").alias("id"), "text")))
     bit = F.shiftrightunsigned("hash", 64 - BITMAP_BITS)
     maps = items.groupBy(F.shiftright(bit, 15).alias("part")).agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit(32767))).alias("bits"))
     wanted = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
@@ -254,5 +255,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.25)
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """``docs`` without the rows whose text holds a benchmark item; equal texts share their fate, whatever their ids."""
     keyed = docs.select(F.xxhash64("text").alias("doc_id"), "text")
-    found = contaminated(keyed, benchmark, **options).select(F.col("doc_id").alias("leaked_text")).distinct()
-    return docs.join(found, F.xxhash64(docs["text"]) == F.col("leaked_text"), "left_anti")
+    leaked = unused_name("leaked_text", docs.columns)
+    found = contaminated(keyed, benchmark, **options).select(F.col("doc_id").alias(leaked)).distinct()
+    return docs.join(found, F.xxhash64(docs["text"]) == F.col(leaked), "left_anti")

@@ -1,7 +1,8 @@
 """License notices in documents: fixed phrases, and notices by set similarity.
 
-A block of text holds a notice if it contains nearly all words of a template. Blocks are the lines of a text and, as notices
-are often wrapped, overlapping runs of words across line ends. The join that finds such blocks is exact.
+A text holds a notice if nearly all words of a template stand close together, in any order: within as many words as the template
+has and half as many again, which leaves room for comment signs and added words. Blocks that may hold such a place are overlapping runs
+of words, also across line ends. The join that finds them is exact.
 Words are ordered by how often they occur in all documents, the rarest first. A block
 can reach the threshold only if it shares one of a template's first few words in this order (prefix filter), has
 enough template words (length filter) and enough of them left behind the first shared one
@@ -83,15 +84,14 @@ def phrase_places(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
 
 
 def similar_notices(docs: DataFrame, templates: list[tuple[str, str]], containment: float = CONTAINMENT) -> DataFrame:
-    """Documents with a block that contains at least ``containment`` of a template's different words.
+    """Documents with a place that holds at least ``containment`` of a template's different words.
 
     Returns ``doc_id``, ``text_key``, ``labels`` (an array) and ``score``, the largest containment. Templates are few, so
-    the lists made from them are plain literals. A notice over several lines is found if it is at most twice as long as
-    the longest template, which leaves room for comment signs and added words.
+    the lists made from them are plain literals. A place is one and a half times as long as its template, in words.
     """
     spark = docs.sparkSession
-    sets = [(label, sorted(set(text.split()))) for label, text in templates]
-    vocabulary = sorted({w for _, words in sets for w in words})
+    sets = [(label, sorted(set(text.split())), len(text.split()) * 3 // 2) for label, text in templates]
+    vocabulary = sorted({w for _, words, _ in sets for w in words})
     known = spark.range(1).select(F.explode(F.split(F.lit(" ".join(vocabulary)), " ")).alias("word"))
     words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(LICENSE_WORD), F.lit(0))).alias("word")).select(F.lower("word").alias("word"))
     counts = {r[0]: r[1] for r in words.join(F.broadcast(known), "word").groupBy("word").count().collect()}  # a row per template word
@@ -99,13 +99,13 @@ def similar_notices(docs: DataFrame, templates: list[tuple[str, str]], containme
     rank = {w: k for k, w in enumerate(order, 1)}
 
     index, groups = [], []
-    for label, own in sets:
+    for label, own, within in sets:
         ranks = sorted(rank[w] for w in own)
         need = math.ceil(containment * len(ranks) - 1e-9)
-        index += [{"label": label, "template": ranks, "need": need, "place": k, "rank": r} for k, r in enumerate(ranks[: len(ranks) - need + 1])]
+        index += [{"label": label, "template": ranks, "within": within, "need": need, "place": k, "rank": r} for k, r in enumerate(ranks[: len(ranks) - need + 1])]
         size = len(ranks) - need + 1
         groups.append([[order[r - 1] for r in ranks[k : k + size]] for k in range(0, len(ranks) - size + 1, size)])
-    index_type = "array<struct<label string, template array<int>, need int, place int, rank int>>"
+    index_type = "array<struct<label string, template array<int>, within int, need int, place int, rank int>>"
     prefixes = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(index)), index_type)))
 
     # One word more than a match may lack: of each group of so many template words it has at least one. Looking for these in
@@ -113,26 +113,30 @@ def similar_notices(docs: DataFrame, templates: list[tuple[str, str]], containme
     has_any = lambda column, words: reduce(or_, (F.contains(column, F.lit(w)) for w in words))
     may_match = lambda column: reduce(or_, (reduce(and_, (has_any(column, words) for words in own)) for own in groups))
     texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.lower("text").alias("lowered")).where(may_match("lowered"))
-    # Runs of three steps begin at every step, so any two steps of words lie whole in one. A text of one line needs none.
+    # Runs of three steps begin at every step, so any two steps of words lie whole in one.
     step = max(len(text.split()) for _, text in templates)
-    wrapped = F.regexp_extract_all("lowered", F.lit(LICENSE_WORD), F.lit(0))
-    texts = texts.withColumn("words", F.when(F.contains("lowered", F.lit("\n")), wrapped).otherwise(F.array().cast("array<string>")))
+    texts = texts.select("doc_id", "text_key", F.regexp_extract_all("lowered", F.lit(LICENSE_WORD), F.lit(0)).alias("words"))
     begins = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(step))
     runs = F.transform(begins, lambda k: F.array_join(F.slice("words", k, 3 * step), " "))
-    blocks = texts.select("doc_id", "text_key", F.explode(F.concat(F.split("lowered", "\n"), runs)).alias("block")).where(may_match("block"))
+    blocks = texts.select("doc_id", "text_key", F.explode(runs).alias("block")).where(may_match("block"))
     in_order = F.split(F.lit(" ".join(order)), " ")
-    block_words = F.array_distinct(F.regexp_extract_all("block", F.lit(LICENSE_WORD), F.lit(0)))
-    ranks = F.filter(F.transform(block_words, lambda w: F.array_position(in_order, w).cast("int")), lambda r: r > 0)
-    ranked = blocks.select("doc_id", "text_key", F.sort_array(ranks).alias("ranks"))
-    shared = ranked.select("doc_id", "text_key", "ranks", F.posexplode("ranks").alias("at", "rank")).join(F.broadcast(prefixes), "rank")
+    in_text = F.transform(F.split("block", " "), lambda w: F.array_position(in_order, w).cast("int"))
+    ranked = blocks.select("doc_id", "text_key", in_text.alias("words"))
+    ranked = ranked.withColumn("ranks", F.sort_array(F.array_distinct(F.filter("words", lambda r: r > 0))))
+    shared = ranked.select("doc_id", "text_key", "words", "ranks", F.posexplode("ranks").alias("at", "rank")).join(F.broadcast(prefixes), "rank")
     enough = F.least(F.size("template") - F.col("place"), F.size("ranks") - F.col("at")) >= F.col("need")
-    overlap = F.size(F.array_intersect("ranks", "template"))
-    found = shared.where(enough).where(overlap >= F.col("need")).select("doc_id", "text_key", "label", (overlap / F.size("template")).alias("score"))
+    found = shared.where(enough).where(F.size(F.array_intersect("ranks", "template")) >= F.col("need"))
+    held = lambda k: F.size(F.array_intersect(F.slice("words", k, F.col("within")), F.col("template")))
+    found = found.withColumn("held", F.array_max(F.transform(F.sequence(F.lit(1), F.size("words")), held))).where("held >= need")
+    found = found.select("doc_id", "text_key", "label", (F.col("held") / F.size("template")).alias("score"))
     return found.groupBy("doc_id", "text_key").agg(F.collect_set("label").alias("labels"), F.max("score").alias("score"))
 
 
 def license_notices(docs: DataFrame, phrases: dict[str, str] | None = None, templates: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Phrases and similar notices of every row of ``docs``; ``score`` is 0 where no notice is similar."""
+    """Phrases and similar notices of every row of ``docs``; ``score`` is 0 where no notice is similar.
+
+    A null text is empty, and a repeated row is returned as often as it occurs. Columns besides ``doc_id`` and ``text`` are ignored.
+    """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     base = phrase_places(docs, phrases or PHRASES)
     more = similar_notices(docs, templates or TEMPLATES).select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), "labels", "score")

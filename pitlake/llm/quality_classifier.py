@@ -109,7 +109,8 @@ def score(text: bytes | None, weights: np.ndarray) -> float:
 def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> np.ndarray:
     """Train on at most ``rows`` labelled documents with at most ``chars`` characters together.
 
-    The sample takes rows in the order of a hash of the id. ``labels`` has ``doc_id`` and a column of
+    The sample takes rows in the order of a hash of the id. Texts of more than a tenth of ``chars`` are left out, so that no single one
+    fills it; they are scored like all others. ``labels`` has ``doc_id`` and a column of
     0 and 1; null labels are left out. Without any labelled document all weights are 0 and every score is 0.5.
     """
     chosen = labels.where(f"{label} in (0, 1) and doc_id is not null").select(F.col("doc_id").alias("labelled_id"), F.col(label).cast("int").alias("label"))

@@ -81,7 +81,10 @@ def labelled_samples(docs: DataFrame) -> DataFrame:
     seeds = docs.sparkSession.range(SAMPLE_STRINGS)
     random = seeds.select(F.explode(F.array(*alphabets)).alias("text"), F.lit(True).alias("is_random"))
     numbers = seeds.where(F.col("id") < SAMPLE_STRINGS // 50).select(F.substring(F.regexp_replace(digest, "[a-f]", ""), 1, 12).alias("text"), F.lit(False).alias("is_random"))
-    sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE_DOCS)
+    # The sample is chosen by hashes; texts stay where they are.
+    keyed = docs.select(F.struct(F.xxhash64("doc_id"), F.xxhash64("text")).alias("key"), "text")
+    last = keyed.select("key").distinct().orderBy("key").limit(SAMPLE_DOCS).agg(F.max("key").alias("last"))
+    sample = keyed.join(F.broadcast(last), F.col("key") <= F.col("last")).dropDuplicates(["key"])  # one row, with the last hashes
     words = sample.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_=-]{3,}"), F.lit(0))).alias("text"))
     known = [F.col("text").rlike(f.pattern) for f in FORMS if f.group == 0]
     words = words.where(~(known[0] | known[1])).select(F.explode(F.array("text", F.upper("text"))).alias("text"), F.lit(False).alias("is_random"))
@@ -94,14 +97,11 @@ def log_odds(samples: DataFrame) -> list[float]:
     A character that neither sample has says nothing. One that repeats, or follows in order as in abcdefgh, is no sign of chance.
     """
     # A pair is one number: the state before times STATES, plus the state.
-    pairs = F.aggregate(
-        _states(F.col("text")),
-        F.struct(F.lit(0).alias("last"), F.array().cast("array<int>").alias("pairs")),
-        lambda a, s: F.struct(s.alias("last"), F.concat(a["pairs"], F.array(a["last"] * STATES + s)).alias("pairs")),
-        lambda a: a["pairs"],
-    )
+    states = samples.select("is_random", _states(F.col("text")).alias("states")).where("size(states) > 0")
+    before = F.concat(F.array(F.lit(0)), F.slice("states", 1, F.size("states") - 1))
+    pairs = F.zip_with(before, "states", lambda last, s: last * STATES + s)
     counts = {True: [0] * STATES**2, False: [0] * STATES**2}
-    for is_random, pair, n in samples.select("is_random", F.explode(pairs).alias("pair")).groupBy("is_random", "pair").count().collect():
+    for is_random, pair, n in states.select("is_random", F.explode(pairs).alias("pair")).groupBy("is_random", "pair").count().collect():
         counts[is_random][pair] = n
     befores = {k: [sum(c[s * STATES : (s + 1) * STATES]) for s in range(STATES)] for k, c in counts.items()}
     alone = {k: [0.999 * sum(c[s::STATES]) / max(1, sum(c)) + 0.001 / STATES for s in range(STATES)] for k, c in counts.items()}

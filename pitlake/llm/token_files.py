@@ -22,6 +22,7 @@ import struct
 import sys
 import types
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -59,39 +60,41 @@ class WordIds(dict):
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.cuts = all(ids(f"ab{mark}") == ids("ab") + ids(mark) for mark in CLOSING)
         self.folds = ids("AB") == ids("ab")
+        # Some tokenizers mark the last token of a word; then a text of plain words can be cut without looking for offsets.
+        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.ends_word = np.array([(name or "").endswith("</w>") for name in names])
         self.old, self.parts, self.old_parts = {}, {}, {}
 
     def _parts_of(self, word: str) -> tuple[str, str]:
+        """Stem and closing punctuation, if the stem has nothing but letters and digits, also in lower case."""
         stem = word.rstrip(CLOSING) if self.cuts else word
-        if not stem or not stem[-1].isalnum():
-            stem = word
-        return stem.lower() if self.folds and stem.isascii() else stem, word[len(stem) :]
+        lower = stem.lower()
+        if not lower.isalnum():
+            return word, ""
+        return lower if self.folds and stem.isascii() else stem, word[len(stem) :]
 
     def ids_of(self, texts: list[list[bytes]]) -> list[list[bytes]]:
         """Ids of every word of several texts."""
-        found = [list(map(self.get, text)) for text in texts]
-        new = {w for text, ids in zip(texts, found) if None in ids for w, i in zip(text, ids) if i is None}
-        fresh = self.learn(new)
-        return [[fresh[w] if i is None else i for w, i in zip(text, ids)] if None in ids else ids for text, ids in zip(texts, found)]
-
-    def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Find out and remember the ids of ``words``, which aren't known."""
         if len(self) > CACHED_WORDS:
             self.old = dict(self)
             self.clear()
+        self.learn(set(chain.from_iterable(texts)).difference(self))
+        return [list(map(self.__getitem__, text)) for text in texts]
+
+    def learn(self, words: set[bytes]) -> None:
+        """Find out and remember the ids of ``words``, which aren't known."""
         if len(self.parts) > CACHED_WORDS:
             self.old_parts, self.parts = self.parts, {}
-        fresh, new = {}, {}
+        new = {}
         for word in words:
             known = self.old.get(word)
             if known is None:
                 new[word] = self._parts_of(word.decode("utf-8", "replace"))
             else:
-                fresh[word] = known
+                self[word] = known
         self._tokenize({part for parts in new.values() for part in parts}.difference(self.parts))
-        fresh.update((word, self.parts[stem] + self.parts[tail]) for word, (stem, tail) in new.items())
-        self.update(fresh)
-        return fresh
+        for word, (stem, tail) in new.items():
+            self[word] = self.parts[stem] + self.parts[tail]
 
     def _tokenize(self, parts: set[str]) -> None:
         """Tokenize many parts in one text and cut the ids at the parts' ends."""
@@ -102,15 +105,26 @@ class WordIds(dict):
                 new.append(part)
             else:
                 self.parts[part] = known
-        for k in range(0, len(new), 256):
-            some = new[k : k + 256]
+        plain, others = [p for p in new if p.isalpha()], [p for p in new if not p.isalpha()]
+        for k in range(0, len(plain), 1000):
+            some = plain[k : k + 1000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, self.dtype)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(some):
+                self._remember(some, ids, [0, *ends.tolist()])
+            else:
+                others += some
+        for k in range(0, len(others), 256):
+            some = others[k : k + 256]
             found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
             starts = np.cumsum([0] + [len(w) + 1 for w in some])
             begins = np.fromiter((o[0] for o in found.offsets), np.int64, len(found.offsets))
-            cuts = np.searchsorted(begins, starts)
-            ids = np.array(found.ids, self.dtype)
-            for part, a, b in zip(some, cuts.tolist(), cuts[1:].tolist()):
-                self.parts[part] = ids[a:b].tobytes()
+            self._remember(some, np.array(found.ids, self.dtype), np.searchsorted(begins, starts).tolist())
+
+    def _remember(self, parts: list[str], ids: np.ndarray, cuts: list[int]) -> None:
+        data, width = ids.tobytes(), ids.itemsize
+        for part, a, b in zip(parts, cuts, cuts[1:]):
+            self.parts[part] = data[width * a : width * b]
 
 
 def _word_ids(tokenizer_path: str, dtype: str) -> WordIds:

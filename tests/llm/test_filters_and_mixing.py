@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import textwrap
+import time
 from collections import Counter
 
 import pytest
@@ -181,3 +182,27 @@ def test_secrets(spark):
     spans = {r.doc_id: r.s for r in secret_spans(docs, log_odds(labelled_samples(words))).select("doc_id", spans_text(F.col("spans")).alias("s")).collect()}
     expected = [m.span() for m in re.finditer(random, texts[1])]
     assert spans == {0: "", 1: f"random:{expected[0][0]}:{expected[0][1]}", 2: "", 3: "access:0:16,hex:17:49"}
+
+
+def test_words_of_a_notice_far_apart_are_no_notice(spark):
+    texts = [
+        "The scientists at MIT have released the results of a study under which drivers need a license for tests",
+        "the general said in public that licensed guides may watch a gnu in the park, under rules of " + "its keepers and " * 9 + "the license of the region",
+        "It is released under the new MIT license. " + "More words follow here. " * 40,
+    ]
+    found = license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.labels, r.score) for r in found} == {0: ([], 0.0), 1: ([], 0.0), 2: (["mit"], 1.0)}
+
+
+def test_very_long_strings_take_linear_time(spark):
+    long = "Zm9vYmFy" * 125_000  # made up, a million characters
+    docs = spark.createDataFrame([(1, long), (2, "two words"), (2, "two words")], "doc_id long, text string")
+    began = time.time()
+    spans = secret_spans(docs, log_odds(labelled_samples(docs))).select("doc_id", F.size("spans").alias("n")).collect()
+    assert len(spans) == 3 and time.time() - began < 60
+
+
+def test_clashing_column_of_leaked_documents(spark):
+    docs = spark.createDataFrame([(1, ITEM, "a"), (2, None, "b"), (3, "other words", "c")], "doc_id long, text string, leaked_text string")
+    items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
+    assert sorted(map(tuple, drop_contaminated(docs, items).collect())) == [(2, None, "b"), (3, "other words", "c")]
