@@ -116,6 +116,25 @@ def latest_reply_bars(responses: DataFrame, bars: DataFrame) -> DataFrame:
     return bars.join(latest, "request_id", "left_semi")
 
 
+def backfill_rows(pending: DataFrame, bars: DataFrame, responses: DataFrame) -> DataFrame:
+    """The second vendor's price rows for pending tickers, one per date.
+
+    They come from each ticker's latest reply with bars; rows without a date
+    are dropped, ``dividends`` and ``stock_splits`` are NULL.
+    """
+    chosen = latest_reply_bars(responses, bars).where(F.col("date").isNotNull())
+    fresh = chosen.join(pending.select("ticker"), "ticker", "left_semi")
+    rest = ["open", "high", "low", "adj_close", "volume"]
+    dedup = fresh.groupBy("ticker", "date").agg(F.max(F.struct("close", *rest)).alias("b"))
+    return dedup.select(
+        "date",
+        "ticker",
+        *[F.col(f"b.{c}").alias(c) for c in ["open", "high", "low", "close", "adj_close", "volume"]],
+        F.lit(None).cast("double").alias("dividends"),
+        F.lit(None).cast("double").alias("stock_splits"),
+    )
+
+
 def price_backfill(
     prices: DataFrame,
     pending: DataFrame,
@@ -124,25 +143,12 @@ def price_backfill(
 ) -> DataFrame:
     """``prices`` plus the second vendor's bars for tickers still pending.
 
-    New rows come from each pending ticker's latest reply with bars; rows
-    without a date are dropped, ``dividends`` and ``stock_splits`` are NULL.
     Pending tickers have no row in ``prices`` by construction, so existing
     rows always win and the existing table is passed through without a
     shuffle.  Rerunning on the output adds nothing: every filled ticker is no
     longer pending.
     """
-    chosen = latest_reply_bars(responses, bars).where(F.col("date").isNotNull())
-    fresh = chosen.join(pending.select("ticker"), "ticker", "left_semi")
-    rest = ["open", "high", "low", "adj_close", "volume"]
-    dedup = fresh.groupBy("ticker", "date").agg(F.max(F.struct("close", *rest)).alias("b"))
-    new_rows = dedup.select(
-        "date",
-        "ticker",
-        *[F.col(f"b.{c}").alias(c) for c in ["open", "high", "low", "close", "adj_close", "volume"]],
-        F.lit(None).cast("double").alias("dividends"),
-        F.lit(None).cast("double").alias("stock_splits"),
-    )
-    return prices.select(*PRICE_COLUMNS).unionByName(new_rows)
+    return prices.select(*PRICE_COLUMNS).unionByName(backfill_rows(pending, bars, responses))
 
 
 def duplicate_price_keys(bars: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 :class:`Datasets` names every intermediate result of the build (parsed page
 tables, member list, change log, crosswalk, membership, prices, filings, TTM
-fundamentals, features) as a lazily built DataFrame.  Building one only
-composes a logical plan; nothing runs until an action, and Catalyst sees the
-whole chain at once (pruning columns up to the Parquet scans).
+fundamentals, features) as a lazily built DataFrame, so Catalyst sees whole
+chains at once and prunes columns up to the Parquet scans.  Only small tables
+that many steps read are written when first used (see :meth:`Datasets._keep`).
 """
 
 from __future__ import annotations
@@ -42,9 +42,11 @@ class Datasets:
         end: _dt.date = SPAN_END,
         prices_override: DataFrame | None = None,
         materialize: bool = True,
+        tables: dict[str, DataFrame] | None = None,
     ):
+        """``tables`` replace raw tables of the folder, as when the price bars are kept as CSV."""
         self.spark = spark
-        self.raw = Tables(spark, data_dir)
+        self.raw = Tables(spark, data_dir, tables)
         self.start = start
         self.end = end
         self._prices_override = prices_override

@@ -16,6 +16,7 @@ from pitlake.operators.filings import (
 )
 from pitlake.operators.fundamentals import PERIOD_COLLAPSE_SQL, TTM_FUNDAMENTALS_SQL
 from pitlake.operators.identifiers import FALLBACK_IDS_SQL, REGISTRY_ENTRIES_SQL
+from pitlake.operators.known_ttm import KNOWN_TTM_SQL
 from pitlake.operators.prices import BACKFILL_BARS_SQL, DUPLICATE_PRICE_KEYS_SQL, LATEST_BARS_SQL
 
 ORACLE_SQL = {
@@ -33,6 +34,7 @@ ORACLE_SQL = {
     "missing_fundamentals": MISSING_FUNDAMENTALS_SQL,
     "period_collapse": PERIOD_COLLAPSE_SQL,
     "ttm_fundamentals": TTM_FUNDAMENTALS_SQL,
+    "known_ttm": KNOWN_TTM_SQL,
     "restatements": RESTATEMENTS_SQL,
     "filing_lag": FILING_LAG_SQL,
 }

@@ -14,15 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.operators import analytics as an
+from pitlake.operators import backtests as bt
 from pitlake.operators import events as ev
 from pitlake.operators import features as ft
 from pitlake.operators import filings as fl
 from pitlake.operators import identifiers as ids
 from pitlake.operators import indicators as ind
 from pitlake.operators import membership as mb
+from pitlake.operators import known_ttm as kt
 from pitlake.operators import quality as qa
+from pitlake.operators import volatility_model as vm
 from pitlake.plans.datasets import Datasets
-from pitlake.schemas import PRICE_COLUMNS, PRICE_FEATURE_COLUMNS
+from pitlake.schemas import PRICE_FEATURE_COLUMNS
+from pitlake.session import materialize
 
 
 def _d(spark: SparkSession, data_dir: str) -> Datasets:
@@ -426,10 +430,33 @@ def missing_report(spark, data_dir):
     return qa.missing_report(_d(spark, data_dir).features)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and callable(globals()[n]) and n not in (
-    "DataFrame", "SparkSession", "Datasets", "PRICE_COLUMNS", "PRICE_FEATURE_COLUMNS")]
-
-
 def stale_fundamentals(spark, data_dir, max_age_days: int = 120):
     """Feature rows whose latest filed fundamentals are more than ``max_age_days`` old."""
     return qa.stale_fundamentals(_d(spark, data_dir).features, max_age_days)
+
+
+# research --------------------------------------------------------------------------------
+
+
+def known_ttm(spark, data_dir):
+    """Trailing-twelve-month figures as known on each filing day."""
+    raw = _d(spark, data_dir).raw
+    return kt.known_ttm(raw.xbrl_facts, raw.metric_tags)
+
+
+def factor_backtest(spark, data_dir):
+    """Next-month returns of index members by quintile of five factors."""
+    d = _d(spark, data_dir)
+    return bt.factor_backtest(d.features, d.membership)
+
+
+def exit_event_study(spark, data_dir):
+    """Abnormal returns around index exits by event type."""
+    d = _d(spark, data_dir)
+    returns = materialize(ind.return_columns(d.prices).select("ticker", "date", "ret_close"))
+    return bt.exit_event_study(d.corporate_events, returns, an.equal_weight_index(d.membership, returns))
+
+
+def volatility_forecast(spark, data_dir):
+    """Volatility over the next 30 price rows, by a model of each year fitted to the past."""
+    return vm.volatility_forecast(_d(spark, data_dir).price_features)

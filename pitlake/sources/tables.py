@@ -42,12 +42,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the raw tables of one folder: ``Tables(spark, d).price_bars``."""
+    """Lazy accessor for the raw tables of one folder: ``Tables(spark, d).price_bars``; ``given`` ones aren't read."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self._read: dict[str, DataFrame] = {}
+        self._read: dict[str, DataFrame] = {name: nan_to_null(df) for name, df in (given or {}).items()}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
