@@ -9,7 +9,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
+from functools import reduce
+from operator import or_
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -187,10 +191,8 @@ def feature_histograms(series: DataFrame, bins: dict = HISTOGRAM_BINS) -> DataFr
 def density_curves(series: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian kernel density of each series on ``points`` grid points from min to max.
 
-    Bandwidth is ``stddev * n ** (-1/5)``.  Each value adds its kernel to
-    every grid point inside the task (a generated array, not a join), and the
-    per-point sums are combined map-side, so the shuffle carries only
-    ``points`` rows per series and task.
+    Bandwidth is ``stddev * n ** (-1/5)``.  Each task adds up the kernels of its own
+    values per grid point, so ``points`` rows per series leave it, however many values it has.
     """
     stats = series.groupBy("series").agg(
         F.min("v").alias("mn"), F.max("v").alias("mx"), F.stddev_samp("v").alias("sd"), F.count("v").alias("n")
@@ -198,15 +200,20 @@ def density_curves(series: DataFrame, points: int = 200) -> DataFrame:
     step = F.when(F.lit(points) > 1, (F.col("mx") - F.col("mn")) / (points - 1)).otherwise(F.lit(0.0))
     norm = 1.0 / math.sqrt(2.0 * math.pi)
     valid = stats.where((F.col("n") >= 2) & (F.col("h") > 0))
-    contrib = series.join(F.broadcast(valid), "series").select(
-        "series",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(points - 1)),
-                lambda i: F.exp(-0.5 * F.pow((F.col("mn") + i * step - F.col("v")) / F.col("h"), 2)),
-            )
-        ).alias("point_no", "k"),
-    )
+
+    def kernel_sums(batches):
+        sums = {}
+        for batch in batches:
+            for (name, low, width, h), own in batch.groupby(["series", "mn", "step", "h"]):
+                grid = low + np.arange(points) * width
+                for k in range(0, len(own), 1000):  # bounded memory
+                    v = own.v.to_numpy()[k : k + 1000, None]
+                    sums[name] = sums.get(name, 0.0) + np.exp(-0.5 * ((grid - v) / h) ** 2).sum(0)
+        for name, total in sums.items():
+            yield pd.DataFrame({"series": name, "point_no": np.arange(points), "k": total})
+
+    scaled = series.join(F.broadcast(valid), "series").select("series", "v", "mn", step.alias("step"), "h")  # a row per series
+    contrib = scaled.mapInPandas(kernel_sums, "series string, point_no int, k double")
     sums = contrib.groupBy("series", "point_no").agg(F.sum("k").alias("s"))
     grid = stats.select(
         "series", "mn", "mx", "n", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_no")
@@ -229,7 +236,7 @@ def summary_statistics(features: DataFrame, columns: list[str] | None = None, ac
     Quartiles interpolate between order statistics at position ``p * (n - 1)`` and are exact. A
     quantile sketch with a rank error of ``n / accuracy`` first gives bounds around each quartile. Then the
     values below the bounds are counted, and only the few distinct values between them are
-    ranked. The columns are written once; the driver holds a few numbers per column.
+    ranked; where both bounds are one value, that is the quartile. The columns are written once; the driver holds a few numbers per column.
     """
     cols = columns or _numeric_columns(features)
     quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -246,13 +253,16 @@ def summary_statistics(features: DataFrame, columns: list[str] | None = None, ac
         ]
     ).first()
 
-    bounds = []
+    bounds, known = [], {}
     for c, s in zip(cols, moments):
         for k, (q, p) in enumerate(quartiles.items()):
             if s["n"]:
                 # The sketch's bounds are too tight for a few values; these are all ranked.
                 lo, hi = s["near"][2 * k : 2 * k + 2] if s["n"] > accuracy else (s["min"], s["max"])
-                bounds.append((c, q, lo, hi, p * (s["n"] - 1)))
+                if lo == hi:
+                    known[c, q] = lo
+                else:
+                    bounds.append((c, q, lo, hi, p * (s["n"] - 1)))
     below = kept.agg(F.lit(0), *[F.count_if(F.col(c) < lo) for c, _, lo, _, _ in bounds]).first()[1:]
     spark = features.sparkSession
     wanted = spark.createDataFrame(
@@ -264,17 +274,19 @@ def summary_statistics(features: DataFrame, columns: list[str] | None = None, ac
         for c, q, lo, hi, _ in bounds
     ]
     none = F.array().cast("array<struct<column string, q string, v double>>")
-    values = kept.select(F.inline(F.filter(F.array(*between) if between else none, lambda x: x["v"].isNotNull())))
+    # Few rows have a value between any bounds; only these are taken apart.
+    some = reduce(or_, [F.coalesce(F.col(c).between(lo, hi), F.lit(False)) for c, _, lo, hi, _ in bounds], F.lit(False))
+    values = kept.where(some).select(F.inline(F.filter(F.array(*between) if between else none, lambda x: x["v"].isNotNull())))
     upto = F.sum("n").over(Window.partitionBy("column", "q").orderBy("v"))
     ranked = values.groupBy("column", "q", "v").agg(F.count(F.lit(1)).alias("n")).withColumn("upto", upto)
     ranked = ranked.join(F.broadcast(wanted), ["column", "q"])  # three rows per column
     at = lambda rank: F.max(F.when((F.col(rank) < F.col("below") + F.col("upto")) & (F.col(rank) >= F.col("below") + F.col("upto") - F.col("n")), F.col("v")))
     found = ranked.groupBy("column", "q", "pos", "lo_rank").agg(at("lo_rank").alias("lo"), at("hi_rank").alias("hi"))
     value = F.col("lo") + (F.col("pos") - F.col("lo_rank")) * (F.col("hi") - F.col("lo"))
-    exact = found.groupBy("column").agg(*[F.max(F.when(F.col("q") == q, value)).alias(q) for q in quartiles])
-    rows = [(c, s["n"], s["mean"], s["std"], s["min"], s["max"]) for c, s in zip(cols, moments)]
-    listed = spark.createDataFrame(rows, "column string, n long, mean double, std double, min double, max double")
-    return listed.join(exact, "column", "left").select("column", "n", "mean", "std", "min", *quartiles, "max")
+    known |= {(r[0], r[1]): r[2] for r in found.select("column", "q", value).collect()}  # three numbers per column
+    rows = [(c, s["n"], s["mean"], s["std"], s["min"], *[known.get((c, q)) for q in quartiles], s["max"]) for c, s in zip(cols, moments)]
+    kinds = ", ".join(f"{c} double" for c in ("mean", "std", "min", *quartiles, "max"))
+    return spark.createDataFrame(rows, f"column string, n long, {kinds}")
 
 
 def column_profile(features: DataFrame) -> DataFrame:
