@@ -9,7 +9,7 @@ The metric catalogue is a user-replaceable table of a few dozen tags.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlake.functions.columns import pad_id
@@ -18,7 +18,6 @@ from pitlake.schemas import METRICS, PERIODIC_FORMS, PREFERRED_UNITS
 NO_FUNDAMENTALS = "no fundamentals"
 
 FILING_COLUMNS = ["cik", "tag", "unit", "list_pos", "period_start", "period_end", "value", "form", "filed"]
-LATEST_COLUMNS = ["cik", "tag", "period_end", "form", "filed", "value", "unit", "list_pos"]
 
 
 def _unit_rank(units=PREFERRED_UNITS) -> F.Column:
@@ -54,16 +53,27 @@ def filtered_filings(
     return usable.join(units, ["cik", "tag", "unit"], "left_semi").select(*FILING_COLUMNS)
 
 
-def latest_filings(filings: DataFrame) -> DataFrame:
-    """Per ``(cik, tag, period_end, form)`` the most recently filed fact (ties: larger list_pos)."""
-    best = filings.groupBy("cik", "tag", "period_end", "form").agg(
-        F.max(F.struct("filed", "list_pos", "value", "unit")).alias("f")
-    )
-    return best.select(
-        "cik", "tag", "period_end", "form",
-        F.col("f.filed").alias("filed"), F.col("f.value").alias("value"),
-        F.col("f.unit").alias("unit"), F.col("f.list_pos").alias("list_pos"),
-    )
+def latest_by_unit(facts: DataFrame, taxonomy: str = "us-gaap", units=PREFERRED_UNITS, forms=PERIODIC_FORMS) -> DataFrame:
+    """Per ``(cik, tag, unit, period_end, form)`` the most recently filed usable fact, as column ``f`` (ties: larger list_pos).
+
+    Every fact of a candidate unit keeps its group, usable or not, so that
+    later steps can tell which units a company used for a tag before any
+    form or date filter.
+    """
+    usable = F.col("form").isin(*forms) & F.col("filed").isNotNull() & F.col("period_end").isNotNull()
+    cands = facts.where((F.col("taxonomy") == taxonomy) & F.col("unit").isin(*units))
+    return cands.groupBy("cik", "tag", "unit", "period_end", "form").agg(F.max(F.when(usable, F.struct("filed", "list_pos", "value"))).alias("f"))
+
+
+def latest_filings(groups: DataFrame, units=PREFERRED_UNITS) -> DataFrame:
+    """Per ``(cik, tag, period_end, form)`` the latest fact in the company's preferred unit for the tag.
+
+    ``groups`` comes from :func:`latest_by_unit`, so the facts are read once. A company has a few hundred periods
+    and forms per tag, which bounds the window.
+    """
+    best = F.min(_unit_rank(units)).over(Window.partitionBy("cik", "tag"))
+    kept = groups.withColumn("best", best).where((_unit_rank(units) == F.col("best")) & F.col("f").isNotNull())
+    return kept.select("cik", "tag", "period_end", "form", "f.filed", "f.value", "unit", "f.list_pos")
 
 
 def alias_resolution(latest: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -78,19 +88,20 @@ def alias_resolution(latest: DataFrame, catalogue: DataFrame) -> DataFrame:
     return best.select("cik", "metric", F.col("p.tag").alias("tag"), F.col("p.priority").cast("int").alias("priority"))
 
 
-def fundamentals_panel(
-    latest: DataFrame,
-    aliases: DataFrame,
-    requests: DataFrame,
-    metrics=METRICS,
-) -> DataFrame:
+def metric_facts(latest: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The latest facts of each company's resolved tags (see :func:`alias_resolution`), with their ``metric``."""
+    named = latest.join(catalogue.select("tag", "metric", "priority"), "tag")
+    chosen = F.min(F.struct("priority", "tag")).over(Window.partitionBy("cik", "metric"))  # a few periods and aliases
+    return named.withColumn("chosen", chosen).where(F.col("tag") == F.col("chosen.tag")).drop("chosen", "priority")
+
+
+def fundamentals_panel(facts: DataFrame, requests: DataFrame, metrics=METRICS) -> DataFrame:
     """Wide panel: one row per ``(ticker, cik, filing_date, period_end, form)``.
 
-    Each metric holds its resolved tag's latest fact for that period end and
+    ``facts`` comes from :func:`metric_facts`. Each metric holds its resolved tag's latest fact for that period end and
     form, filed that day.  The pivot runs per company before the request
     join, and two tickers of one company both receive its rows.
     """
-    facts = latest.join(aliases.select("cik", "tag", "metric"), ["cik", "tag"])
     wide = (
         facts.groupBy("cik", F.col("filed").alias("filing_date"), "period_end", "form")
         .pivot("metric", list(metrics))

@@ -9,7 +9,7 @@ repeated keys are combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlake.functions.columns import from_vendor_symbol
@@ -151,6 +151,18 @@ def price_backfill(
     return prices.select(*PRICE_COLUMNS).unionByName(backfill_rows(pending, bars, responses))
 
 
+def completed_prices(vendor: DataFrame, universe: DataFrame, bars: DataFrame, responses: DataFrame) -> DataFrame:
+    """The first vendor's prices, and the second's for tickers of the universe that the first lacks wholly.
+
+    The same rows as :func:`price_backfill` gives for a first run, but the first vendor's bars are read once: whether it
+    has a ticker is seen where that ticker's rows meet, in the partitions that the price indicators use next.
+    """
+    second = backfill_rows(universe.where(F.col("ticker").isNotNull()), bars, responses)
+    both = vendor.select(*PRICE_COLUMNS, F.lit(True).alias("first")).unionByName(second.withColumn("first", F.lit(False)))
+    has_first = F.max("first").over(Window.partitionBy("ticker"))
+    return both.withColumn("has_first", has_first).where(F.col("first") | ~F.col("has_first")).select(*PRICE_COLUMNS)
+
+
 def duplicate_price_keys(bars: DataFrame) -> DataFrame:
     """Raw ``(vendor_ticker, date)`` keys seen more than once, with distinct-row counts."""
     every = [F.col(c) for c in bars.columns]

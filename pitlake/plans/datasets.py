@@ -137,11 +137,7 @@ class Datasets:
 
     @cached_property
     def priced_tickers(self) -> DataFrame:
-        """Tickers with at least one usable bar: the ticker set of ``vendor_prices``.
-
-        Taken from ``vendor_prices`` itself, so that in the full price plan
-        Spark reuses its shuffle and ``price_bars`` is scanned once.
-        """
+        """Tickers with at least one usable bar: the ticker set of ``vendor_prices``."""
         return self.vendor_prices.select("ticker").distinct()
 
     @cached_property
@@ -169,6 +165,8 @@ class Datasets:
 
     @cached_property
     def prices(self) -> DataFrame:
+        if self._prices_override is None:
+            return pr.completed_prices(self.vendor_prices, self.universe, self.backfill_bars, self.raw.backfill_responses)
         return pr.price_backfill(
             self.price_table, self.pending_backfill, self.backfill_bars, self.raw.backfill_responses
         )
@@ -187,22 +185,18 @@ class Datasets:
         return fl.filtered_filings(self.raw.xbrl_facts, self.preferred_units)
 
     @cached_property
-    def catalogue_filings(self) -> DataFrame:
-        """Usable facts of catalogue tags only: what the statement panel reads.
+    def latest_filings(self) -> DataFrame:
+        return fl.latest_filings(fl.latest_by_unit(self.raw.xbrl_facts))
+
+    @cached_property
+    def catalogue_latest(self) -> DataFrame:
+        """Latest facts of catalogue tags only: what the statement panel reads.
 
         Units are chosen per (company, tag), so dropping other tags first gives
         the same rows while every later step reads less.
         """
         facts = self.raw.xbrl_facts.join(self.raw.metric_tags.select("tag"), "tag", "left_semi")
-        return fl.filtered_filings(facts, fl.preferred_units(facts))
-
-    @cached_property
-    def latest_filings(self) -> DataFrame:
-        return fl.latest_filings(self.filtered_filings)
-
-    @cached_property
-    def catalogue_latest(self) -> DataFrame:
-        return fl.latest_filings(self.catalogue_filings)
+        return fl.latest_filings(fl.latest_by_unit(facts))
 
     @cached_property
     def alias_resolution(self) -> DataFrame:
@@ -210,7 +204,7 @@ class Datasets:
 
     @cached_property
     def fundamentals(self) -> DataFrame:
-        return fl.fundamentals_panel(self.catalogue_latest, self.alias_resolution, self.raw.facts_requests)
+        return fl.fundamentals_panel(fl.metric_facts(self.catalogue_latest, self.raw.metric_tags), self.raw.facts_requests)
 
     @cached_property
     def missing_fundamentals(self) -> DataFrame:

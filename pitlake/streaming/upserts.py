@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitlake.schemas import PERIODIC_FORMS, PREFERRED_UNITS
+from pitlake.operators.filings import latest_by_unit, latest_filings
 
 BAR_KEY = ["vendor_ticker", "date"]
 # Order of the winner: latest load, then greatest close, then the other fields.
@@ -30,7 +30,6 @@ BAR_COLUMNS = ["vendor_ticker", "date", "open", "high", "low", "close", "adj_clo
                "stock_splits", "loaded_at"]
 
 FACT_KEY = ["cik", "tag", "unit", "period_end", "form"]
-FACT_COLUMNS = ["cik", "tag", "period_end", "form", "filed", "value", "unit", "list_pos"]
 
 
 def _batch_writer(winners, table_path: str):
@@ -80,47 +79,21 @@ def current_bars(spark: SparkSession, table_path: str) -> DataFrame:
 # latest fact per (cik, tag, period_end, form) ----------------------------------------------
 
 
-def fact_winners(facts: DataFrame, taxonomy: str = "us-gaap", units=PREFERRED_UNITS, forms=PERIODIC_FORMS) -> DataFrame:
-    """Per ``(cik, tag, unit, period_end, form)`` the latest usable fact, as column ``f``.
-
-    Every fact of a candidate unit keeps its group, usable or not, so that
-    the readers can tell which units a company used for a tag before any
-    form or date filter.
-    """
-    usable = F.col("form").isin(*forms) & F.col("filed").isNotNull() & F.col("period_end").isNotNull()
-    cands = facts.where((F.col("taxonomy") == taxonomy) & F.col("unit").isin(*units))
-    return cands.groupBy(*FACT_KEY).agg(
-        F.max(F.when(usable, F.struct("filed", "list_pos", "value"))).alias("f")
-    )
-
-
 def start_fact_upserts(
     facts: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
     """Upsert a stream of filed facts into the latest-facts table at ``table_path``."""
-    return _start(facts, fact_winners, table_path, checkpoint_path, available_now)
+    return _start(facts, latest_by_unit, table_path, checkpoint_path, available_now)
 
 
-def current_latest_facts(spark: SparkSession, table_path: str, units=PREFERRED_UNITS) -> DataFrame:
+def current_latest_facts(spark: SparkSession, table_path: str) -> DataFrame:
     """Latest-filed fact per company, tag, period end and form, in the preferred unit.
 
     The preferred unit of a (company, tag) is decided over everything read so
     far, so a unit that appears later can replace earlier choices.
     """
     groups = spark.read.parquet(table_path).select(*FACT_KEY, "f")
-    merged = groups.groupBy(*FACT_KEY).agg(F.max("f").alias("f"))
-    rank = None
-    for i, u in enumerate(units):
-        rank = F.when(F.col("unit") == u, F.lit(i)) if rank is None else rank.when(F.col("unit") == u, F.lit(i))
-    preferred = merged.groupBy("cik", "tag").agg(F.min(rank).alias("best")).select(
-        "cik", "tag", F.element_at(F.array(*[F.lit(u) for u in units]), F.col("best") + 1).alias("unit")
-    )
-    kept = merged.where(F.col("f").isNotNull()).join(preferred, ["cik", "tag", "unit"], "left_semi")
-    return kept.select(
-        "cik", "tag", "period_end", "form",
-        F.col("f.filed").alias("filed"), F.col("f.value").alias("value"), "unit",
-        F.col("f.list_pos").alias("list_pos"),
-    )
+    return latest_filings(groups.groupBy(*FACT_KEY).agg(F.max("f").alias("f")))
 
 
 def stream_parquet(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:

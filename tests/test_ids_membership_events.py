@@ -58,11 +58,11 @@ def test_crosswalk_sources_and_padding(spark):
 
 
 def test_pad_and_symbols(spark):
-    df = spark.createDataFrame([("320193", "BF.B"), ("12345678901", None), ("7", "AB-C")], "c string, t string")
-    out = df.select(pad_id("c").alias("p"), to_vendor_symbol("t").alias("v"), from_vendor_symbol(to_vendor_symbol("t")).alias("r")).collect()
-    assert [r.p for r in out] == ["0000320193", "12345678901", "0000000007"]
-    assert [r.v for r in out] == ["BF-B", "", "AB-C"]
-    assert out[2].r == "AB.C"
+    # Invented ids and tickers: a short id, one longer than the width, one that already has zeros.
+    rows = [("7700011", "MOSS.C"), ("770001100224", None), ("0042", "KELP-Z"), (None, "")]
+    df = spark.createDataFrame(rows, "c string, t string")
+    found = df.select(pad_id("c"), to_vendor_symbol("t"), from_vendor_symbol(to_vendor_symbol("t"))).collect()
+    assert [tuple(r) for r in found] == [("0007700011", "MOSS-C", "MOSS.C"), ("770001100224", "", ""), ("0000000042", "KELP-Z", "KELP.Z"), (None, "", "")]
 
 
 def _naive_membership(current, changes, start, end):
@@ -127,33 +127,27 @@ def test_one_change_and_counts(spark):
 
 
 def test_reason_labels(spark):
+    # Invented reasons. Rules go by order: a buyer counts before a failure.
     cases = {
-        "Acquired by X": "ACQUISITION", "Merger completed": "ACQUISITION", "taken over": "ACQUISITION",
-        "Purchased by Y": "ACQUISITION", "Market cap change": "MARKET_CAP", "low capitalization": "MARKET_CAP",
-        "Spun off": "SPIN_OFF", "Spins off unit": "SPIN_OFF", "stock split": "SPIN_OFF",
-        "Chapter 11 filing": "BANKRUPTCY", "Company liquidated": "BANKRUPTCY",
-        "emerged from bankruptcy and was acquired": "ACQUISITION", "acquisition": "OTHER",
-        "Symbol change": "OTHER", "X replaces Y": "OTHER", None: "OTHER",
+        "Tarn bought after being ACQUIRED in cash": "ACQUISITION", "all-share merger of equals": "ACQUISITION", "Veldt was taken over by its lender": "ACQUISITION",
+        "assets purchased out of bankruptcy": "ACQUISITION", "fell below the market capitalization floor": "MARKET_CAP", "Kelp was spun off to holders": "SPIN_OFF",
+        "creditors liquidated the firm": "BANKRUPTCY", "moved its seat abroad": "OTHER", "": "OTHER", None: "OTHER",
     }
     df = spark.createDataFrame([(k,) for k in cases], "r string")
-    got = {r.r: r.e for r in df.select("r", classify_reason("r").alias("e")).collect()}
-    assert got == cases
+    assert {r.r: r.e for r in df.select("r", classify_reason("r").alias("e")).collect()} == cases
 
 
 def test_event_ledger(spark):
-    ch = _changes(
-        spark,
-        [
-            (dt.date(2023, 2, 1), None, None, "A", "A Co", "Filed for bankruptcy"),
-            (dt.date(2023, 1, 1), None, None, "B", "B Co", "Spun off from parent"),
-            (dt.date(2023, 3, 1), None, None, None, None, "market cap"),
-            (dt.date(2023, 1, 1), None, None, "B", "B Co", "Spun off from parent"),
-        ],
-    )
-    rows = ev.corporate_events(ch).orderBy("date", "removed_ticker").collect()
-    assert [(r.removed_ticker, r.event_type) for r in rows] == [("B", "SPIN_OFF"), ("B", "SPIN_OFF"), ("A", "BANKRUPTCY")]
-    counts = {r.event_type: r.n for r in ev.event_type_counts(ev.corporate_events(ch)).collect()}
-    assert counts == {"SPIN_OFF": 2, "BANKRUPTCY": 1}
-    assert ev.corporate_events(ch.limit(0)).columns == ev.EVENT_COLUMNS
-    years = ev.yearly_turnover(ev.corporate_events(ch)).select(F.sum("n")).collect()[0][0]
-    assert years == 3
+    # Invented changes: two exits on one day, one repeated row, and rows that lack a ticker, a reason or a date.
+    autumn, spring = dt.date(2017, 9, 18), dt.date(2018, 4, 9)
+    rows = [
+        (autumn, "KELP", "Kelp", "OXBO", "Oxbow Mills", "Oxbow was acquired by Veldt"), (autumn, None, None, "TARN", "Tarn Optics", "rank by market capitalization"),
+        (spring, "VELD", "Veldt", "QUIL", "Quillfeather", "moved abroad"), (spring, "VELD", "Veldt", "QUIL", "Quillfeather", "moved abroad"),
+        (spring, "MOSS", "Moss", None, None, "joined"), (spring, None, None, "FERN", "Fern", None), (None, None, None, "REED", "Reed", "merger"),
+    ]
+    events = ev.corporate_events(_changes(spark, rows))
+    found = sorted((r.date, r.removed_ticker, r.added_ticker, r.event_type) for r in events.fillna("-", ["added_ticker"]).collect())
+    assert found == [(autumn, "OXBO", "KELP", "ACQUISITION"), (autumn, "TARN", "-", "MARKET_CAP"), *[(spring, "QUIL", "VELD", "OTHER")] * 2]
+    assert {r.event_type: r.n for r in ev.event_type_counts(events).collect()} == {"ACQUISITION": 1, "MARKET_CAP": 1, "OTHER": 2}
+    assert {(r[0], r[1]): r[2] for r in ev.yearly_turnover(events).collect()} == {(2017, "ACQUISITION"): 1, (2017, "MARKET_CAP"): 1, (2018, "OTHER"): 2}
+    assert ev.corporate_events(_changes(spark, rows).limit(0)).columns == ev.EVENT_COLUMNS

@@ -117,20 +117,20 @@ def test_vendor_prices_latest_load_wins(spark):
     bars = _bars(
         spark,
         [
-            ("BRK-B", d, 1.0, 1.0, 1.0, 10.0, 9.0, 5.0, 0.0, 0.0, t0),
-            ("BRK-B", d, 1.0, 1.0, 1.0, 11.0, 9.0, 5.0, 0.0, 0.0, t1),
-            ("BRK-B", d, 1.0, 1.0, 1.0, 11.0, 9.0, 5.0, 0.0, 0.0, t1),
-            ("DEAD", d, None, None, None, None, None, None, None, None, t0),
-            ("OUT", d, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 0.0, 0.0, t0),
+            ("MOSS-C", d, 1.0, 1.0, 1.0, 10.0, 9.0, 5.0, 0.0, 0.0, t0),
+            ("MOSS-C", d, 1.0, 1.0, 1.0, 11.0, 9.0, 5.0, 0.0, 0.0, t1),
+            ("MOSS-C", d, 1.0, 1.0, 1.0, 11.0, 9.0, 5.0, 0.0, 0.0, t1),
+            ("FERN", d, None, None, None, None, None, None, None, None, t0),
+            ("REED", d, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 0.0, 0.0, t0),
         ],
     )
-    universe = spark.createDataFrame([("BRK.B", "0000000001"), ("DEAD", "0000000002")], "ticker string, cik string")
+    universe = spark.createDataFrame([("MOSS.C", "0000000001"), ("FERN", "0000000002")], "ticker string, cik string")
     rows = pr.vendor_prices(bars, universe).collect()
-    assert [(r.ticker, r.close) for r in rows] == [("BRK.B", 11.0)]
+    assert [(r.ticker, r.close) for r in rows] == [("MOSS.C", 11.0)]
     missing = pr.missing_prices(universe, pr.priced_tickers(bars)).collect()
-    assert [(r.ticker, r.reason) for r in missing] == [("DEAD", pr.NO_FIRST_SOURCE)]
+    assert [(r.ticker, r.reason) for r in missing] == [("FERN", pr.NO_FIRST_SOURCE)]
     dup = pr.duplicate_price_keys(bars).collect()
-    assert [(r.vendor_ticker, r.n_rows, r.n_distinct) for r in dup] == [("BRK-B", 3, 2)]
+    assert [(r.vendor_ticker, r.n_rows, r.n_distinct) for r in dup] == [("MOSS-C", 3, 2)]
 
 
 RESP_SCHEMA = "request_id long, ticker string, status int, requested_at timestamp, body string"
