@@ -9,7 +9,7 @@ The metric catalogue is a user-replaceable table of a few dozen tags.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlake.functions.columns import pad_id
@@ -53,27 +53,29 @@ def filtered_filings(
     return usable.join(units, ["cik", "tag", "unit"], "left_semi").select(*FILING_COLUMNS)
 
 
-def latest_by_unit(facts: DataFrame, taxonomy: str = "us-gaap", units=PREFERRED_UNITS, forms=PERIODIC_FORMS) -> DataFrame:
+def latest_by_unit(facts: DataFrame, *more: Column, taxonomy: str = "us-gaap", units=PREFERRED_UNITS, forms=PERIODIC_FORMS) -> DataFrame:
     """Per ``(cik, tag, unit, period_end, form)`` the most recently filed usable fact, as column ``f`` (ties: larger list_pos).
 
     Every fact of a candidate unit keeps its group, usable or not, so that
     later steps can tell which units a company used for a tag before any
-    form or date filter.
+    form or date filter. ``more`` are further aggregates, which may use the column ``usable``.
     """
     usable = F.col("form").isin(*forms) & F.col("filed").isNotNull() & F.col("period_end").isNotNull()
-    cands = facts.where((F.col("taxonomy") == taxonomy) & F.col("unit").isin(*units))
-    return cands.groupBy("cik", "tag", "unit", "period_end", "form").agg(F.max(F.when(usable, F.struct("filed", "list_pos", "value"))).alias("f"))
+    cands = facts.where((F.col("taxonomy") == taxonomy) & F.col("unit").isin(*units)).withColumn("usable", usable)
+    latest = F.max(F.when(F.col("usable"), F.struct("filed", "list_pos", "value"))).alias("f")
+    return cands.groupBy("cik", "tag", "unit", "period_end", "form").agg(latest, *more)
 
 
 def latest_filings(groups: DataFrame, units=PREFERRED_UNITS) -> DataFrame:
     """Per ``(cik, tag, period_end, form)`` the latest fact in the company's preferred unit for the tag.
 
-    ``groups`` comes from :func:`latest_by_unit`, so the facts are read once. A company has a few hundred periods
+    ``groups`` comes from :func:`latest_by_unit`, so the facts are read once; its further columns are kept. A company has a few hundred periods
     and forms per tag, which bounds the window.
     """
     best = F.min(_unit_rank(units)).over(Window.partitionBy("cik", "tag"))
     kept = groups.withColumn("best", best).where((_unit_rank(units) == F.col("best")) & F.col("f").isNotNull())
-    return kept.select("cik", "tag", "period_end", "form", "f.filed", "f.value", "unit", "f.list_pos")
+    more = [c for c in groups.columns if c not in ("cik", "tag", "unit", "period_end", "form", "f")]
+    return kept.select("cik", "tag", "period_end", "form", "f.filed", "f.value", "unit", "f.list_pos", *more)
 
 
 def alias_resolution(latest: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -8,8 +8,11 @@ import tempfile
 from pitlake.streaming.upserts import (
     current_bars,
     current_latest_facts,
+    load_report,
+    merge_batches,
     start_bar_upserts,
     start_fact_upserts,
+    stored_rows,
     stream_parquet,
 )
 
@@ -70,3 +73,26 @@ def test_fact_upserts_follow_unit_preference_seen_so_far(spark):
     start_fact_upserts(stream_parquet(spark, f"{root}/src/*", schema), f"{root}/t", f"{root}/c").awaitTermination()
     rows = [(r.unit, r.value, r.filed, r.list_pos) for r in current_latest_facts(spark, f"{root}/t").collect()]
     assert rows == [("USD", 6.0, dt.date(2021, 1, 1), 2)]
+
+
+def test_readers_see_the_same_rows_around_merges(spark, tmp_path):
+    root, table = str(tmp_path), tmp_path / "table"
+    days, loads = [dt.date(2020, 1, k) for k in (2, 3, 6)], [dt.datetime(2026, 1, k, 12) for k in (1, 1, 5, 9)]
+    schema = spark.createDataFrame([], BAR_SCHEMA).schema
+    rows = lambda: sorted(map(tuple, current_bars(spark, str(table)).collect()))
+    for k, loaded in enumerate(loads):
+        arrived = [_bar("A", days[0], 10.0 + k, loaded), _bar("B", days[k % 3], 5.0, loaded)]
+        spark.createDataFrame(arrived, BAR_SCHEMA).write.parquet(f"{root}/src/{k}")
+        _run_bars(spark, f"{root}/src/*", str(table), f"{root}/ckpt", schema)
+        before = rows()
+        if k == 1:  # a merge that was stopped midway leaves a folder without its mark
+            last = max(int(path.name.split("=")[1]) for path in table.glob("batch=*"))
+            (table / f"merged={last}").mkdir()
+            assert rows() == before
+        if k in (1, 2):
+            merge_batches(spark, str(table))
+            assert rows() == before and len(list(table.glob("merged=*/_SUCCESS"))) == k
+            merge_batches(spark, str(table))
+    assert [(r[0], r[1], r[5]) for r in rows()] == [("A", days[0], 13.0), *[("B", d, 5.0) for d in days]]
+    report = [tuple(r) for r in load_report(stored_rows(spark, str(table))).orderBy("load_day").collect()]
+    assert report == [(dt.date(2026, 1, 1), 3, 0, 3), (dt.date(2026, 1, 5), 1, 1, 4), (dt.date(2026, 1, 9), 0, 2, 4)]
