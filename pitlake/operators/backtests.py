@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlake.schemas import SPAN_END
 from pitlake.session import materialize
 
 FACTORS = ["pe_ratio", "pb_ratio", "market_cap", "volatility_30d", "rsi_14"]
@@ -62,3 +65,25 @@ def exit_event_study(events: DataFrame, returns: DataFrame, index: DataFrame, da
     daily = found.where(abnormal.isNotNull()).groupBy("event_type", "day").agg(F.count("*").alias("n"), F.avg(abnormal).alias("mean_abnormal"))
     so_far = Window.partitionBy("event_type").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # a row per day
     return daily.withColumn("cumulative", F.sum("mean_abnormal").over(so_far))
+
+
+def survivorship_bias(membership: DataFrame, returns: DataFrame, last_day: _dt.date = SPAN_END) -> DataFrame:
+    """Per year the return of the equal-weight index and that of the companies that are members on ``last_day``.
+
+    Returns ``year``, ``index_ret``, ``hindsight_ret`` (what a backtest on today's members would show), ``left_days`` (member days of companies
+    that have left since) and ``left_priced`` (those with a return). Only days with an index return count. Members and returns meet in one join, and everything is summed per day from it.
+    """
+    survivors = membership.where(F.col("date") == F.lit(last_day)).select("ticker", F.lit(True).alias("survivor")).distinct()
+    members = membership.select("date", "ticker", F.lit(True).alias("member"))
+    rows = members.join(returns.select("date", "ticker", "ret_close"), ["date", "ticker"], "full").join(survivors, "ticker", "left")
+    left = F.col("member") & F.col("survivor").isNull()
+    daily = rows.groupBy("date").agg(
+        F.avg(F.when(F.col("member"), F.col("ret_close"))).alias("ret"),
+        F.avg(F.when(F.col("survivor"), F.col("ret_close"))).alias("hindsight"),
+        F.count_if(left).alias("left_days"),
+        F.count_if(left & F.col("ret_close").isNotNull()).alias("left_priced"),
+    )
+    compounded = lambda c: F.when(F.count(c) > 0, F.product(1 + F.col(c)) - 1)
+    return daily.where("ret is not null").groupBy(F.year("date").alias("year")).agg(
+        compounded("ret").alias("index_ret"), compounded("hindsight").alias("hindsight_ret"), F.sum("left_days").alias("left_days"), F.sum("left_priced").alias("left_priced")
+    )

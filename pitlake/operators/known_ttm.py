@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitlake.operators.asof import asof_join
 from pitlake.schemas import PERIODIC_FORMS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -84,6 +85,22 @@ def known_ttm(facts: DataFrame, catalogue: DataFrame) -> DataFrame:
     return found.select("cik", "metric", F.date_from_unix_date("known_on").alias("known_on"), F.date_from_unix_date("period_end").alias("period_end"), "ttm")
 
 
+def ttm_accuracy(ttm: DataFrame, known: DataFrame, metrics: list[str]) -> DataFrame:
+    """The feature table's trailing-twelve-month figures beside those known on their filing day.
+
+    ``ttm`` has a row per ticker and filing date with a column per metric, ``known`` is the result of :func:`known_ttm`. A figure is compared with the
+    company's latest known one of that day or before; if that is null, or the table's is, there is no row.
+    Returns ``ticker``, ``filing_date``, ``metric``, ``table_value``, ``known_value`` and ``ratio`` (null where the known figure is 0).
+    """
+    figures = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("table_value")) for m in metrics])).alias("f")
+    series = F.struct(F.col("cik").cast("long").alias("cik"), "metric").alias("series")
+    table = ttm.select("ticker", "filing_date", "cik", figures).select("ticker", "filing_date", "cik", "f.*").where("table_value is not null")
+    table = table.select(series, "ticker", "filing_date", "table_value")
+    found = asof_join(table, known.select(series, "known_on", F.col("ttm").alias("known_value")), "series", "filing_date", "known_on", ["known_value"])
+    ratio = F.try_divide("table_value", "known_value").alias("ratio")
+    return found.where("known_value is not null").select("ticker", "filing_date", "series.metric", "table_value", "known_value", ratio)
+
+
 # Reference SQL (DuckDB, raw tables as views): each filing day looks back at all facts filed by then.
 KNOWN_TTM_SQL = """
 WITH f AS (

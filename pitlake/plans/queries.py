@@ -18,15 +18,19 @@ from pitlake.operators import backtests as bt
 from pitlake.operators import events as ev
 from pitlake.operators import features as ft
 from pitlake.operators import filings as fl
+from pitlake.operators import fundamentals as fu
+from pitlake.operators import id_review
 from pitlake.operators import identifiers as ids
 from pitlake.operators import indicators as ind
 from pitlake.operators import membership as mb
 from pitlake.operators import known_ttm as kt
 from pitlake.operators import quality as qa
+from pitlake.operators import return_peers as peers
+from pitlake.operators import training_panel as panel
 from pitlake.operators import volatility_model as vm
 from pitlake.plans.datasets import Datasets
 from pitlake.schemas import PRICE_FEATURE_COLUMNS
-from pitlake.session import materialize
+from pitlake.session import materialize, scratch_path
 
 
 def _d(spark: SparkSession, data_dir: str) -> Datasets:
@@ -102,6 +106,18 @@ def symbol_translation(spark, data_dir):
     return ids.symbol_translation(_d(spark, data_dir).crosswalk)
 
 
+def reused_tickers(spark, data_dir):
+    """Former members whose ticker seems to belong to another company now."""
+    d = _d(spark, data_dir)
+    return id_review.reused_tickers(d.crosswalk, d.former_members, d.fallback_ids)
+
+
+def registry_name_matches(spark, data_dir):
+    """The registry entry with the most similar name for each former member."""
+    d = _d(spark, data_dir)
+    return id_review.registry_name_matches(d.former_members, d.registry_entries, d.crosswalk)
+
+
 # membership and events --------------------------------------------------------------
 
 
@@ -127,6 +143,12 @@ def membership_on(spark, data_dir, day: _dt.date | None = None):
     return mb.membership_on(d.spans, d.crosswalk, day or d.end)
 
 
+def membership_conflicts(spark, data_dir):
+    """Current members whose listed joining date contradicts the change log."""
+    d = _d(spark, data_dir)
+    return id_review.membership_conflicts(d.constituents, mb.membership_intervals(d.spans), d.start, d.end)
+
+
 def entity_universe(spark, data_dir):
     """Every ticker ever a member, with its id, for fetching prices and filings."""
     return _d(spark, data_dir).universe
@@ -460,3 +482,27 @@ def exit_event_study(spark, data_dir):
 def volatility_forecast(spark, data_dir):
     """Volatility over the next 30 price rows, by a model of each year fitted to the past."""
     return vm.volatility_forecast(_d(spark, data_dir).price_features)
+
+
+def survivorship_bias(spark, data_dir):
+    """Yearly index return beside that of today's members, and how well the companies that left are priced."""
+    d = _d(spark, data_dir)
+    return bt.survivorship_bias(d.membership, ind.return_columns(d.prices), d.end)
+
+
+def return_peers(spark, data_dir):
+    """The five tickers whose daily returns correlate most with each ticker's."""
+    return peers.return_peers(daily_returns(spark, data_dir))
+
+
+def training_panel(spark, data_dir):
+    """Members' ranked features with the return that followed, written as a training and a test dataset and read back."""
+    d = _d(spark, data_dir)
+    paths = panel.write_panel(panel.training_panel(d.features, d.membership), scratch_path(spark, "panel"))
+    return spark.read.parquet(*paths.values())
+
+
+def ttm_accuracy(spark, data_dir):
+    """Trailing-twelve-month figures of the feature table beside those known on each filing day."""
+    d = _d(spark, data_dir)
+    return kt.ttm_accuracy(d.ttm, known_ttm(spark, data_dir), fu.ttm_metric_names(d.raw.metric_tags))
