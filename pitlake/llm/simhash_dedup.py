@@ -10,7 +10,8 @@ apart agree on all but ``k`` blocks, so they meet in a hash join on some choice
 of agreeing blocks. Each class carries its row of the pivot table, the Hamming
 distances to fixed reference fingerprints. By the triangle inequality a pair
 whose rows differ by more than ``k`` in any coordinate can't be linked and is
-discarded; the survivors' own distance is verified.
+discarded; the survivors' own distance is verified. Of the links found, a task passes on only those that
+its components need.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.llm.common import ship_with_tasks, text_key
-from pitlake.llm.components import connected_components
+from pitlake.llm.components import connected_components, spanning_links
 from pitlake.session import materialize
 
 ship_with_tasks(__name__)
@@ -89,7 +90,10 @@ def _pivots_allow(a: Column, b: Column, max_bits: int) -> Column:
 
 
 def linked_fingerprints(classes: DataFrame, max_bits: int, blocks: int = BLOCKS) -> DataFrame:
-    """Pairs ``(a, b)`` of different fingerprints at most ``max_bits`` apart; ``classes`` has each ``fp`` once."""
+    """Pairs ``(a, b)`` of different fingerprints at most ``max_bits`` apart; ``classes`` has each ``fp`` once.
+
+    A pair is returned for every choice of blocks on which it agrees.
+    """
     if max_bits >= blocks:
         raise ValueError("blocks must be more than max_bits")
     cuts = [64 * k // blocks for k in range(blocks + 1)]
@@ -106,7 +110,7 @@ def linked_fingerprints(classes: DataFrame, max_bits: int, blocks: int = BLOCKS)
         & _pivots_allow(F.col("a.pivots"), F.col("b.pivots"), max_bits)
         & (F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= max_bits)
     )
-    return a.join(b, near).select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b")).distinct()
+    return a.join(b, near).select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
@@ -120,7 +124,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     """
     rows = materialize(fingerprints(docs, shingle_words))
     classes = materialize(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(linked_fingerprints(classes, max_bits))
+    roots = connected_components(spanning_links(linked_fingerprints(classes, max_bits)))
     linked = classes.join(roots, F.col("fp") == F.col("node")).select("fp", "root", "first_id")
     firsts = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = linked.join(firsts, "root").select(F.col("fp").alias("linked_fp"), "root", "component_id")

@@ -7,6 +7,7 @@ import os
 import numpy as np
 from xxhash import xxh64_intdigest
 
+from pitlake.llm.components import connected_components, spanning_links
 from pitlake.llm.huffman import canonical_codes, code_lengths, decode_blocks, encode_sequences
 from pitlake.llm.simhash_dedup import drop_near_duplicates, linked_fingerprints, near_duplicates, simhash
 from pitlake.llm.token_files import read_token_files, write_token_files
@@ -39,6 +40,17 @@ def test_links_equal_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == near
 
 
+def test_fewer_links_keep_the_components(spark, monkeypatch):
+    groups = [range(0, 60), range(100, 102), range(200, 230)]
+    pairs = spark.createDataFrame([(a, b) for g in groups for a in g for b in g if a < b], "a long, b long").repartition(3)
+    for nodes in (500_000, 10):
+        monkeypatch.setattr("pitlake.llm.components.FOREST_NODES", nodes)
+        links = spanning_links(pairs)
+        assert {(r.node, r.root) for r in connected_components(links).collect()} == {(x, g[0]) for g in groups for x in g}
+        assert nodes == 10 or links.count() < 3 * 92
+    assert connected_components(spanning_links(pairs.limit(0))).count() == 0
+
+
 def test_near_duplicates_on_odd_rows(spark):
     docs, rows = _docs(spark)
     found = {(r.doc_id, r.component_id) for r in near_duplicates(docs).collect()}
