@@ -86,7 +86,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``) to archives in ``folder``.
 
     Returns the index: ``(path, page_id, frame, offset)``, the offset being that in
-    the plain frame. ``folder`` is a URI or path that every machine reaches. A null html is an
+    the plain frame. It is kept as Parquet in ``index`` beside the archives, for :func:`read_page` in later sessions.
+    ``folder`` is a URI or path that every machine reaches, without an index so far. A null html is an
     empty payload. A null id never becomes the stored copy unless all ids of a payload
     are null; then all its records are responses. Repeated rows are all written, each as a response
     if its id is the largest. Other columns are ignored. A task that runs again writes the same files again.
@@ -140,7 +141,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             yield close_archive()
 
     # Sorted rows make a task that runs again write the same bytes.
-    return placed.sortWithinPartitions("page_id", "digest").mapInArrow(write, "path string, page_id long, frame int, offset long").checkpoint()
+    index = placed.sortWithinPartitions("page_id", "digest").mapInArrow(write, "path string, page_id long, frame int, offset long")
+    index.write.parquet(f"{folder}/index")
+    return pages.sparkSession.read.parquet(f"{folder}/index")
 
 
 def read_archives(index: DataFrame, folder: str) -> DataFrame:

@@ -102,7 +102,9 @@ def test_archives_round_trip_and_random_access(spark, tmp_path):
     rows = {r.page_id: r for r in read_archives(index, str(tmp_path)).collect()}
     assert {k: r.refers_to for k, r in rows.items()} == {0: None, 1: 2, 2: None, 3: 5, 4: 5, 5: None}
     assert rows[0].payload == html[0].encode() and rows[4].payload is None and rows[4].payload_bytes == 4
-    for r in index.collect():
+    kept = spark.read.parquet(str(tmp_path / "index")).collect()
+    assert len(kept) == len(html)
+    for r in kept:
         with LocalFileSystem().open_input_file(r.path) as file:
             head, _ = read_page(file, r.frame, r.offset)
         assert head["WARC-Target-URI"] == f"http://a/{r.page_id}"
