@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from pitlake.operators.membership import on_member_days
 from pitlake.session import materialize
 
 VALID_COLUMNS = [
@@ -330,9 +331,7 @@ def equal_weight_index(membership: DataFrame, returns: DataFrame, base: float =
     leave the index as they did.  The daily series has one row per calendar
     day at most; the compounding runs over that small series.
     """
-    member_returns = returns.where(F.col("ret_close").isNotNull()).join(
-        membership.select("date", "ticker"), ["date", "ticker"], "left_semi"
-    )
+    member_returns = on_member_days(returns.where(F.col("ret_close").isNotNull()), membership)
     daily = member_returns.groupBy("date").agg(F.avg("ret_close").alias("ret"), F.count("ret_close").alias("n"))
     w = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select("date", "ret", "n", (F.lit(base) * F.product(1 + F.col("ret")).over(w)).alias("level"))

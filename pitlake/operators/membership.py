@@ -109,6 +109,19 @@ def membership_on(spans: DataFrame, crosswalk: DataFrame, day: _dt.date) -> Data
     return on_day.join(ids, "ticker", "left").select(F.lit(day).alias("date"), "ticker", "cik")
 
 
+def on_member_days(rows: DataFrame, membership: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``(date, ticker)`` is in the daily ``membership``.
+
+    Spark takes the membership for as small as the intervals it was expanded from, and would send every member day
+    to each machine. So days are joined to unbroken stays first, a few per ticker, and rows meet these by ticker.
+    Rows that are already dealt by ticker, as after the price indicators, stay where they are.
+    """
+    days = membership.select("ticker", F.col("date").alias("valid_from"), F.col("date").alias("valid_to"))
+    stays = membership_intervals(days).select(F.col("ticker").alias("_member"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
+    is_member = (F.col("ticker") == F.col("_member")) & F.col("date").between(F.col("_from"), F.col("_to"))
+    return rows.join(stays.hint("merge"), is_member, "left_semi")
+
+
 def span_calendar(spark, start: _dt.date = SPAN_START, end: _dt.date = SPAN_END) -> DataFrame:
     """Every calendar day of the span as a one-column ``date`` table."""
     n_days = (end - start).days + 1
