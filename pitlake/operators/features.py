@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pitlake.functions.ratios import market_cap, pb_ratio, pe_ratio
 from pitlake.operators.asof import asof_join
+from pitlake.operators.membership import on_member_days
 from pitlake.schemas import ASOF_COLUMNS, FEATURE_COLUMNS, FILING_KEY_COLUMNS, METRICS, PRICE_FEATURE_COLUMNS
 
 
@@ -60,4 +61,4 @@ def daily_features(asof: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def member_features(features: DataFrame, membership: DataFrame) -> DataFrame:
     """Feature rows on days the ticker was an index member."""
-    return features.join(membership.select("date", "ticker"), ["date", "ticker"], "left_semi")
+    return on_member_days(features, membership)

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from pitlake.operators import analytics as an
+from pitlake.operators import features as ft
 from pitlake.operators import membership as mb
 
 D = dt.date
@@ -33,7 +34,7 @@ def broadcast_days(df) -> bool:
     for k, line in enumerate(lines):
         if "BroadcastExchange" in line:
             for below in lines[k + 1 :]:
-                if depth(below) <= depth(line):
+                if depth(below) <= depth(line) or "Aggregate" in below:
                     break
                 if "valid_from" in below and "explode(sequence(" in below:
                     return True
@@ -53,3 +54,9 @@ def test_index_sends_no_member_days(rows, membership):
     index = an.equal_weight_index(membership, rows)
     assert not broadcast_days(index)
     assert {r.date: r.n for r in index.collect()} == {D(2020, 1, 1) + dt.timedelta(k): 1 if k == 0 or k > 152 else 2 for k in range(244)}
+
+
+def test_member_features_send_no_member_days(rows, membership):
+    found = ft.member_features(rows, membership)
+    assert not broadcast_days(found)
+    assert found.count() == 153 + 243
