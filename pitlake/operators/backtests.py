@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlake.operators.membership import on_member_days
 from pitlake.schemas import SPAN_END
 from pitlake.session import materialize
 
@@ -37,7 +38,7 @@ def factor_backtest(features: DataFrame, membership: DataFrame, factors: list[st
     following = months.select("ticker", F.add_months("month", -1).alias("month"), F.col("month_end_price").alias("next_price"))
 
     chosen = months.join(F.broadcast(formed), "month").where((F.col("date") == F.col("formed_on")) & (F.col("price") > 0))
-    chosen = chosen.join(membership.select("date", "ticker"), ["date", "ticker"], "left_semi").join(following, ["ticker", "month"], "left")
+    chosen = on_member_days(chosen, membership).join(following, ["ticker", "month"], "left")
     ret = F.coalesce(F.col("next_price") / F.col("price") - 1, F.lit(0.0)).alias("ret")
     values = F.explode(F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).alias("value")) for f in factors])).alias("f")
     ranked = chosen.select("ticker", "formed_on", ret, values).select("ticker", "formed_on", "ret", "f.*").where("value is not null")

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from pitlake.operators import analytics as an
+from pitlake.operators import backtests as bt
 from pitlake.operators import features as ft
 from pitlake.operators import membership as mb
 
@@ -60,3 +61,9 @@ def test_member_features_send_no_member_days(rows, membership):
     found = ft.member_features(rows, membership)
     assert not broadcast_days(found)
     assert found.count() == 153 + 243
+
+
+def test_backtest_sends_no_member_days(rows, membership):
+    found = bt.factor_backtest(rows, membership, ["value"], 1)
+    assert not broadcast_days(found)
+    assert sorted((r.formed_on, r.n) for r in found.collect()) == [(d, 2 if d < D(2020, 6, 2) else 1) for d in (D(2020, 1, 31), D(2020, 2, 29), D(2020, 3, 31), D(2020, 4, 30), D(2020, 5, 31), D(2020, 6, 30), D(2020, 7, 31))]
