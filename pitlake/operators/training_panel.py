@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlake.operators.backtests import FACTORS
+from pitlake.operators.membership import on_member_days
 from pitlake.session import materialize
 
 TEST_FROM = _dt.date(2022, 1, 1)
@@ -35,7 +36,7 @@ def training_panel(features: DataFrame, membership: DataFrame, ahead: int = 21,
     of_ticker, price = Window.partitionBy("ticker"), F.struct("date", "adj_close")
     last = F.max(price).over(of_ticker)
     reached = F.coalesce(F.lead(price, ahead).over(of_ticker.orderBy("date")), F.when(last["date"] < last_day, last))
-    members = rows.withColumn("reached", reached).join(membership.select("date", "ticker"), ["date", "ticker"], "left_semi")
+    members = on_member_days(rows.withColumn("reached", reached), membership)
     split = F.when(F.col("reached.date") < F.lit(test_from), "train").when(F.col("date") >= F.lit(test_from), "test")
     target = F.col("reached.adj_close") / F.col("adj_close") - 1
     panel = members.select("ticker", "date", *[scaled_rank(c).alias(c) for c in columns], target.alias("target"), F.when(F.col("reached").isNotNull(), split).alias("split"))

@@ -10,6 +10,7 @@ from pitlake.operators import analytics as an
 from pitlake.operators import backtests as bt
 from pitlake.operators import features as ft
 from pitlake.operators import membership as mb
+from pitlake.operators.training_panel import training_panel
 
 D = dt.date
 
@@ -67,3 +68,10 @@ def test_backtest_sends_no_member_days(rows, membership):
     found = bt.factor_backtest(rows, membership, ["value"], 1)
     assert not broadcast_days(found)
     assert sorted((r.formed_on, r.n) for r in found.collect()) == [(d, 2 if d < D(2020, 6, 2) else 1) for d in (D(2020, 1, 31), D(2020, 2, 29), D(2020, 3, 31), D(2020, 4, 30), D(2020, 5, 31), D(2020, 6, 30), D(2020, 7, 31))]
+
+
+def test_training_panel_sends_no_member_days(rows, membership):
+    found = training_panel(rows, membership, 21, D(2020, 5, 1), ["value"])
+    assert not broadcast_days(found)
+    # B is a member from its second day on; its last 21 days have no later price.
+    assert {(r.ticker, r["count"]) for r in found.groupBy("ticker").count().collect()} == {("A", 132), ("B", 201)}
