@@ -75,3 +75,10 @@ def test_training_panel_sends_no_member_days(rows, membership):
     assert not broadcast_days(found)
     # B is a member from its second day on; its last 21 days have no later price.
     assert {(r.ticker, r["count"]) for r in found.groupBy("ticker").count().collect()} == {("A", 132), ("B", 201)}
+
+
+def test_exit_study_sends_no_member_days(spark, rows, membership):
+    events = spark.sql("select date'2020-06-02' as date, 'A' as removed_ticker, 'merger' as event_type")
+    found = bt.exit_event_study(events, rows, an.equal_weight_index(membership, rows))
+    assert not broadcast_days(found)
+    assert {(r.day, r.n, r.mean_abnormal) for r in found.collect()} == {(k, 1, 0.0) for k in range(-20, 21)}
