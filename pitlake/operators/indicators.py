@@ -74,8 +74,21 @@ def return_columns(prices: DataFrame) -> DataFrame:
 
 
 def moving_average_columns(prices: DataFrame, windows=((50, 10), (200, 30))) -> DataFrame:
-    """Adds ``sma_{n}``: mean close over ``n`` rows once ``min_periods`` closes are present."""
-    return prices.withColumns({f"sma_{n}": _roll(F.avg, "close", n, min_periods) for n, min_periods in windows})
+    """Adds ``sma_{n}``: mean close over ``n`` rows once ``min_periods`` closes are present.
+
+    A frame of 200 rows would be summed anew for every row. Instead sums of 1, 2, 4 ... rows are made, each from two
+    of half its length, and a frame is put together from a few of these. Nothing is subtracted, so no digits are lost.
+    """
+    run = {"_sum": F.coalesce("close", F.lit(0.0)), "_n": F.col("close").isNotNull().cast("int")}
+    frames = {f"{c}_{n}": F.lit(0).cast("double" if c == "_sum" else "int") for c in run for n, _ in windows}
+    out, length, done = prices.withColumns(run | frames), 1, dict.fromkeys([n for n, _ in windows], 0)
+    after = lambda c, rows: F.lead(c, rows, 0).over(_desc()) if rows else F.col(c)
+    while length <= max(done):
+        step = {f"{c}_{n}": F.col(f"{c}_{n}") + after(c, done[n]) for c in run for n in done if n & length}
+        done = {n: rows + (n & length) for n, rows in done.items()}
+        out, length = out.withColumns(step | {c: F.col(c) + after(c, length) for c in run}), 2 * length
+    means = {f"sma_{n}": F.when(F.col(f"_n_{n}") >= min_periods, F.try_divide(f"_sum_{n}", f"_n_{n}")) for n, min_periods in windows}
+    return out.withColumns(means).drop(*run, *frames)
 
 
 def volatility_column(prices: DataFrame, n: int = 30, min_periods: int = 10) -> DataFrame:

@@ -197,3 +197,17 @@ def test_price_features_do_not_depend_on_partitioning(spark):
     one = ind.price_features(df.repartition(1)).orderBy("ticker", "date").collect()
     many = ind.price_features(df.repartition(7, "date")).orderBy("ticker", "date").collect()
     assert [tuple(r) for r in one] == [tuple(r) for r in many]
+
+
+def test_moving_averages_sum_no_frame_row_by_row(spark):
+    df = _series(spark, [float(k % 17) if k % 5 else None for k in range(300)])
+    found = ind.moving_average_columns(df, ((3, 2), (64, 1), (200, 30)))
+    assert found.columns == df.columns + ["sma_3", "sma_64", "sma_200"]
+    # A frame of many rows would be summed anew for each row.
+    assert "avg(" not in found._jdf.queryExecution().executedPlan().toString()
+    rows = found.orderBy("date").collect()
+    closes = [r.close for r in rows]
+    for n, least in ((3, 2), (64, 1), (200, 30)):
+        for k, r in enumerate(rows):
+            values = [c for c in closes[max(0, k - n + 1) : k + 1] if c is not None]
+            assert r[f"sma_{n}"] == (pytest.approx(sum(values) / len(values), rel=1e-13) if len(values) >= least else None)
