@@ -231,63 +231,68 @@ def _numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
 
 
+def _by_column(kept: DataFrame) -> DataFrame:
+    """Every value ``v`` with the number ``i`` of its column."""
+    return kept.select(F.posexplode(F.array(*kept.columns)).alias("i", "v")).where("v is not null")
+
+
+def _at_ranks(kept: DataFrame, wanted: list[tuple]) -> dict[tuple[int, str], float | None]:
+    """Interpolated values at places of the sorted columns; NULL where a place lies outside its column's bounds.
+
+    ``wanted`` has a column's number, a name, the place and the column's bounds, pairs of values in ascending order. Values within
+    bounds are counted one by one, others only together. Without bounds every value counts by itself.
+    """
+    spark = kept.sparkSession
+    pairs = len(wanted[0][3])
+    ends = [f"{end}{k}" for k in range(pairs) for end in ("lo", "hi")]
+    bounds = spark.createDataFrame([(i, *[x for pair in limits for x in pair]) for i, limits in {w[0]: w[3] for w in wanted}.items()], "i int, " + ", ".join(f"{e} double" for e in ends))
+    places = spark.createDataFrame([(i, q, pos, math.floor(pos), math.ceil(pos)) for i, q, pos, _ in wanted], "i int, q string, pos double, lo_rank long, hi_rank long")
+
+    v = F.col("v")
+    alone = F.coalesce(reduce(or_, [v.between(F.col(f"lo{k}"), F.col(f"hi{k}")) for k in range(pairs)]), F.lit(True))
+    below = F.coalesce(*[F.when(v > F.col(f"hi{k}"), F.col(f"hi{k}")) for k in reversed(range(pairs))])
+    values = _by_column(kept).join(F.broadcast(bounds), "i")  # a row per column
+    counted = values.select("i", alone.alias("alone"), F.when(alone, v).otherwise(below).alias("v")).groupBy("i", "v", "alone").agg(F.count("*").alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("i").orderBy(F.asc_nulls_first("v"), F.desc("alone")))
+    ranked = counted.withColumn("upto", upto).where("alone").join(F.broadcast(places), "i")  # three rows per column
+    at = lambda rank: F.max(F.when((F.col(rank) < F.col("upto")) & (F.col(rank) >= F.col("upto") - F.col("n")), v))
+    found = ranked.groupBy("i", "q", "pos", "lo_rank").agg(at("lo_rank").alias("lo"), at("hi_rank").alias("hi"))
+    value = F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(F.col("lo") + (F.col("pos") - F.col("lo_rank")) * (F.col("hi") - F.col("lo")))
+    return {(r[0], r[1]): r[2] for r in found.select("i", "q", value).collect()}  # three numbers per column
+
+
 def summary_statistics(features: DataFrame, columns: list[str] | None = None, accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of every double column.
 
-    Quartiles interpolate between order statistics at position ``p * (n - 1)`` and are exact. A
-    quantile sketch with a rank error of ``n / accuracy`` first gives bounds around each quartile. Then the
-    values below the bounds are counted, and only the few distinct values between them are
-    ranked; where both bounds are one value, that is the quartile. The columns are written once; the driver holds a few numbers per column.
+    Quartiles interpolate between order statistics at position ``p * (n - 1)`` and are exact. A quantile sketch of each column, finer for a
+    greater ``accuracy``, first gives bounds around each quartile. Then only the distinct values between the bounds are ranked, and the others
+    counted. Should a quartile lie outside its bounds, all values of its column are ranked. The columns are written once; the driver holds a few numbers per column.
     """
     cols = columns or _numeric_columns(features)
     quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-    slack = 10 / accuracy
+    # Sketches of this size are off by less than a third of the slack.
+    size, slack = min(max(accuracy // 2, 8), 65_535), 40 / accuracy
     kept = materialize(features.select(*[F.col(c).cast("double") for c in cols]))
-    near = [p + d for p in quartiles.values() for d in (-slack, slack)]
-    moments = kept.agg(
-        *[
-            F.struct(
-                F.count(c).alias("n"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"), F.min(c).alias("min"), F.max(c).alias("max"),
-                F.percentile_approx(c, near, accuracy).alias("near"),
-            ).alias(f"s{i}")
-            for i, c in enumerate(cols)
-        ]
-    ).first()
-
-    bounds, known = [], {}
-    for c, s in zip(cols, moments):
-        for k, (q, p) in enumerate(quartiles.items()):
-            if s["n"]:
-                # The sketch's bounds are too tight for a few values; these are all ranked.
-                lo, hi = s["near"][2 * k : 2 * k + 2] if s["n"] > accuracy else (s["min"], s["max"])
-                if lo == hi:
-                    known[c, q] = lo
-                else:
-                    bounds.append((c, q, lo, hi, p * (s["n"] - 1)))
-    below = kept.agg(F.lit(0), *[F.count_if(F.col(c) < lo) for c, _, lo, _, _ in bounds]).first()[1:]
-    spark = features.sparkSession
-    wanted = spark.createDataFrame(
-        [(c, q, n, pos, math.floor(pos), math.ceil(pos)) for (c, q, _, _, pos), n in zip(bounds, below)],
-        "column string, q string, below long, pos double, lo_rank long, hi_rank long",
-    )
-    between = [
-        F.struct(F.lit(c).alias("column"), F.lit(q).alias("q"), F.when(F.col(c).between(lo, hi), F.col(c)).alias("v"))
-        for c, q, lo, hi, _ in bounds
-    ]
-    none = F.array().cast("array<struct<column string, q string, v double>>")
-    # Few rows have a value between any bounds; only these are taken apart.
-    some = reduce(or_, [F.coalesce(F.col(c).between(lo, hi), F.lit(False)) for c, _, lo, hi, _ in bounds], F.lit(False))
-    values = kept.where(some).select(F.inline(F.filter(F.array(*between) if between else none, lambda x: x["v"].isNotNull())))
-    upto = F.sum("n").over(Window.partitionBy("column", "q").orderBy("v"))
-    ranked = values.groupBy("column", "q", "v").agg(F.count(F.lit(1)).alias("n")).withColumn("upto", upto)
-    ranked = ranked.join(F.broadcast(wanted), ["column", "q"])  # three rows per column
-    at = lambda rank: F.max(F.when((F.col(rank) < F.col("below") + F.col("upto")) & (F.col(rank) >= F.col("below") + F.col("upto") - F.col("n")), F.col("v")))
-    found = ranked.groupBy("column", "q", "pos", "lo_rank").agg(at("lo_rank").alias("lo"), at("hi_rank").alias("hi"))
-    value = F.col("lo") + (F.col("pos") - F.col("lo_rank")) * (F.col("hi") - F.col("lo"))
-    known |= {(r[0], r[1]): r[2] for r in found.select("column", "q", value).collect()}  # three numbers per column
-    rows = [(c, s["n"], s["mean"], s["std"], s["min"], *[known.get((c, q)) for q in quartiles], s["max"]) for c, s in zip(cols, moments)]
+    near = F.array(*[F.lit(min(max(p + d, 0.0), 1.0)) for p in quartiles.values() for d in (-slack, slack)])
+    values = _by_column(kept).groupBy("i")
+    moments = values.agg(F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"), F.min("v").alias("min"), F.max("v").alias("max"))
+    moments = {r["i"]: r for r in moments.collect()}
+    # By itself, as Spark compiles no aggregate that has a sketch among others.
+    sketched = dict(values.agg(F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double("v", size), near)).collect())
+
+    none = [(None, None)] * len(quartiles)
+    # The bounds are too tight for a few values; these are all ranked.
+    limits = {i: list(zip(sketched[i][::2], sketched[i][1::2])) if s["n"] > accuracy else none for i, s in moments.items()}
+    wanted = [(i, q, p * (s["n"] - 1), limits[i]) for i, s in moments.items() for q, p in quartiles.items()]
+    known = _at_ranks(kept, wanted) if wanted else {}
+    missed = [(i, q, pos, none) for i, q, pos, _ in wanted if known.get((i, q)) is None]
+    if missed:
+        known |= _at_ranks(kept, missed)
+    empty = {"n": 0, "mean": None, "std": None, "min": None, "max": None}
+    stats = [(i, c, moments.get(i, empty)) for i, c in enumerate(cols)]
+    rows = [(c, s["n"], s["mean"], s["std"], s["min"], *[known.get((i, q)) for q in quartiles], s["max"]) for i, c, s in stats]
     kinds = ", ".join(f"{c} double" for c in ("mean", "std", "min", *quartiles, "max"))
-    return spark.createDataFrame(rows, f"column string, n long, {kinds}")
+    return features.sparkSession.createDataFrame(rows, f"column string, n long, {kinds}")
 
 
 def column_profile(features: DataFrame) -> DataFrame:

@@ -187,6 +187,19 @@ def test_summary_statistics_match_numpy(spark):
     assert stats["empty"].n == 0 and stats["empty"].p50 is None
 
 
+def test_quartiles_outside_their_bounds_are_ranked_anew(spark, monkeypatch):
+    df = spark.range(401).select(((F.col("id") * 7) % 401).cast("double").alias("x"), F.lit(3.0).alias("y"))
+    ranks, asked = an._at_ranks, []
+
+    def misled(kept, wanted):
+        asked.append(len(wanted))
+        return ranks(kept, [(i, q, pos, [(500.0, 600.0)] * 3 if len(asked) == 1 and i == 0 else limits) for i, q, pos, limits in wanted])
+
+    monkeypatch.setattr(an, "_at_ranks", misled)
+    found = {r.column: (r.p25, r.p50, r.p75) for r in an.summary_statistics(df, accuracy=200).collect()}
+    assert found == {"x": (100.0, 200.0, 300.0), "y": (3.0, 3.0, 3.0)} and asked == [6, 3]
+
+
 def test_medians_and_snapshot(spark):
     df, rows = _valid(spark)
     med = {r.date: (r.median_pe, r.n) for r in an.median_pe_by_date(df).collect()}
