@@ -72,6 +72,8 @@ def stored_rows(spark: SparkSession, table_path: str, upto: int | None = None) -
     rows = spark.read.parquet(*paths)
     (value,) = [c for c in ("b", "f") if c in rows.columns]
     keys = [c for c in rows.columns if c not in (value, "days")]
+    if len(paths) == 1:  # a folder has one row per key
+        return rows.select(*keys, value, "days")
     return rows.groupBy(*keys).agg(F.max(value).alias(value), F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"))  # a row per batch
 
 

@@ -96,3 +96,15 @@ def test_readers_see_the_same_rows_around_merges(spark, tmp_path):
     assert [(r[0], r[1], r[5]) for r in rows()] == [("A", days[0], 13.0), *[("B", d, 5.0) for d in days]]
     report = [tuple(r) for r in load_report(stored_rows(spark, str(table))).orderBy("load_day").collect()]
     assert report == [(dt.date(2026, 1, 1), 3, 0, 3), (dt.date(2026, 1, 5), 1, 1, 4), (dt.date(2026, 1, 9), 0, 2, 4)]
+
+
+def test_merged_rows_are_read_as_they_are(spark, tmp_path):
+    root, day = str(tmp_path), dt.date(2020, 1, 2)
+    schema = spark.createDataFrame([], BAR_SCHEMA).schema
+    for k in (1, 2):
+        spark.createDataFrame([_bar("A", day, float(k), dt.datetime(2026, 1, k))], BAR_SCHEMA).write.parquet(f"{root}/src/{k}")
+        _run_bars(spark, f"{root}/src/*", f"{root}/table", f"{root}/ckpt", schema)
+    merge_batches(spark, f"{root}/table")
+    rows = stored_rows(spark, f"{root}/table")
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert [(r.vendor_ticker, r.b.close, sorted(r.days)) for r in rows.collect()] == [("A", 2.0, [dt.date(2026, 1, 1), dt.date(2026, 1, 2)])]
