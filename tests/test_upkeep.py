@@ -14,7 +14,7 @@ from pitlake.operators.prices import NO_SECOND_SOURCE
 from pitlake.plans import backfill_runs as br
 from pitlake.plans import queries as q
 from pitlake.plans.datasets import Datasets
-from pitlake.plans.refresh import FeatureTable, build_features, refresh_features
+from pitlake.plans.refresh import GROUPS, FeatureTable, build_features, price_digests, refresh_features
 from pitlake.sources.csv import read_csv, set_aside, write_csv
 from pitlake.sources.tables import read_table
 
@@ -92,6 +92,20 @@ def test_refresh_gives_the_state_of_a_full_build(spark, odd, tmp_path):
     assert FeatureTable(spark, root).versions() == [0, 1]
 
 
+def test_refresh_finds_rows_of_changed_tickers_where_they_are(spark, odd, tmp_path):
+    bars = spark.sql("select 'A' as vendor_ticker, date'2020-01-02' as date, 1.0D as close")
+    features = spark.sql("select 'A' as ticker, date'2020-01-02' as date, 1.0D as close, 1.0D as cum_split_factor, null::double as market_cap")
+    FeatureTable(spark, str(tmp_path)).write(features, price_digests(bars), list(range(GROUPS)))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables that are large
+    try:
+        changes = refresh_features(spark, odd, bars, str(tmp_path))
+        joins = [line for line in changes._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftSemi" in line]
+        assert len(joins) == 2 and all("BroadcastHashJoin" in line for line in joins) and changes.isEmpty()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
 def test_backfill_runs_of_a_table(spark, odd):
     bars = defaultdict(set)
     for r in q.backfill_bars(spark, odd).where("date is not null").collect():
