@@ -21,11 +21,14 @@ import os
 import struct
 import sys
 import types
+import unicodedata
 import zlib
-from itertools import chain
+from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,18 +41,27 @@ ship_with_tasks(__name__)
 MAGIC, BLOCK_IDS, MAX_BITS = b"PLTK1", 512, 17
 # Ids encoded at once, which bounds a task's memory.
 SLICE_IDS = 1 << 19
-# Words whose ids a worker remembers, in each of two generations.
-CACHED_WORDS = 300_000
+# A worker that remembers more parts of words than this forgets those that the next texts lack.
+KEPT_PARTS = 1_000_000
+# Texts are tokenized together up to about this many bytes.
+BATCH_BYTES = 1 << 24
 # Punctuation that may close a word.
 CLOSING = ".,;:!?*#$%&"
 NO_ID = -(2**63)
 
 
-class WordIds(dict):
-    """Ids of white-space separated words as bytes; forgets words not seen for a generation.
+def _joined(values: pa.BinaryArray, bounds: np.ndarray) -> pa.BinaryArray:
+    """One value for each bound but the last: all ``values`` from there to the next bound, one after another."""
+    offsets = np.frombuffer(values.buffers()[1], np.int32)[bounds]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), values.buffers()[2]])
 
-    A word that isn't known is put together from its stem and closing punctuation
-    where the tokenizer separates those, so "word", "Word" and "word," are tokenized once.
+
+class WordIds:
+    """Ids of white-space separated words; remembers those of many parts of words.
+
+    A word is put together from its stem and closing punctuation where the tokenizer
+    separates those, so "word", "Word" and "word," are tokenized once. Words stay in
+    Arrow columns; only new parts become Python strings.
     """
 
     def __init__(self, tokenizer_path: str, dtype: str):
@@ -63,68 +75,78 @@ class WordIds(dict):
         # Some tokenizers mark the last token of a word; then a text of plain words can be cut without looking for offsets.
         names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self.ends_word = np.array([(name or "").endswith("</w>") for name in names])
-        self.old, self.parts, self.old_parts = {}, {}, {}
-
-    def _parts_of(self, word: str) -> tuple[str, str]:
-        """Stem and closing punctuation, if the stem has nothing but letters and digits, also in lower case."""
-        stem = word.rstrip(CLOSING) if self.cuts else word
-        lower = stem.lower()
-        if not lower.isalnum():
-            return word, ""
-        return lower if self.folds and stem.isascii() else stem, word[len(stem) :]
+        # Some letters become a letter and a mark when composed or made small, and marks join the punctuation after them.
+        letters = filter(str.isalpha, map(chr, range(0x20000)))
+        self.marked = f"[{''.join(c for c in letters if not unicodedata.normalize('NFC', c).lower().isalpha())}]"
+        self.parts, self.part_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def of_texts(self, texts: pa.StringArray, end: bytes) -> pa.BinaryArray:
+        """All ids of each text, then ``end``; a null text has no words."""
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        ends = np.cumsum(pc.list_value_length(words).to_numpy(), dtype=np.int64)
+        found = words.flatten().dictionary_encode()
+        ids = pa.concat_arrays([self.of_words(found.dictionary), pa.array([end], pa.binary())])
+        places = np.insert(found.indices.to_numpy(), ends, len(ids) - 1)
+        return _joined(ids.take(pa.array(places)), np.concatenate(([0], ends + np.arange(1, len(ends) + 1))))
 
     def ids_of(self, texts: list[list[bytes]]) -> list[list[bytes]]:
         """Ids of every word of several texts."""
-        if len(self) > CACHED_WORDS:
-            self.old = dict(self)
-            self.clear()
-        self.learn(set(chain.from_iterable(texts)).difference(self))
-        return [list(map(self.__getitem__, text)) for text in texts]
-
-    def learn(self, words: set[bytes]) -> None:
-        """Find out and remember the ids of ``words``, which aren't known."""
-        if len(self.parts) > CACHED_WORDS:
-            self.old_parts, self.parts = self.parts, {}
-        new = {}
-        for word in words:
-            known = self.old.get(word)
-            if known is None:
-                new[word] = self._parts_of(word.decode("utf-8", "replace"))
-            else:
-                self[word] = known
-        self._tokenize({part for parts in new.values() for part in parts}.difference(self.parts))
-        for word, (stem, tail) in new.items():
-            self[word] = self.parts[stem] + self.parts[tail]
-
-    def _tokenize(self, parts: set[str]) -> None:
-        """Tokenize many parts in one text and cut the ids at the parts' ends."""
-        new = []
-        for part in parts:
-            known = self.old_parts.get(part)
-            if known is None:
-                new.append(part)
-            else:
-                self.parts[part] = known
-        plain, others = [p for p in new if p.isalpha()], [p for p in new if not p.isalpha()]
+        found = iter(self.of_words(pa.array(chain.from_iterable(texts), pa.binary())).to_pylist())
+        return [list(islice(found, len(text))) for text in texts]
+
+    def of_words(self, words: pa.Array) -> pa.BinaryArray:
+        """Ids of each word."""
+        if not len(words):
+            return pa.array([], pa.binary())
+        words = words.cast(pa.binary())
+        try:
+            words = words.cast(pa.string())
+        except pa.ArrowInvalid:  # not UTF-8
+            words = pa.array([word.decode("utf-8", "replace") for word in words.to_pylist()], pa.string())
+        parts = self._parts_of(words).dictionary_encode()
+        if len(self.parts) > KEPT_PARTS:
+            used = pc.is_in(self.parts, value_set=parts.dictionary)
+            self.parts, self.part_ids = self.parts.filter(used), self.part_ids.filter(used)
+        new = parts.dictionary.filter(pc.invert(pc.is_in(parts.dictionary, value_set=self.parts)))
+        self.parts = pa.concat_arrays([self.parts, new])
+        self.part_ids = pa.concat_arrays([self.part_ids, self._tokenize(new.to_pylist())])
+        places = pc.index_in(parts.dictionary, value_set=self.parts).take(parts.indices)
+        return _joined(self.part_ids.take(places), np.arange(0, len(parts) + 1, 2))
+
+    def _parts_of(self, words: pa.StringArray) -> pa.StringArray:
+        """Two parts of each word: stem and closing punctuation if the stem has nothing but letters and digits, else the word and nothing."""
+        stems = pc.ascii_rtrim(words, CLOSING) if self.cuts else words
+        plain = pc.and_not(pc.utf8_is_alnum(stems), pc.match_substring_regex(stems, self.marked))
+        begins = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]
+        cuts = np.repeat(begins, 2)[:-1]
+        cuts[1::2] += pc.binary_length(pc.if_else(plain, stems, words)).to_numpy()
+        parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), words.buffers()[2])
+        return pc.if_else(np.repeat(plain.to_numpy(zero_copy_only=False), 2), pc.ascii_lower(parts), parts) if self.folds else parts
+
+    def _tokenize(self, parts: list[str]) -> pa.BinaryArray:
+        """Tokenize many different parts in one text and cut the ids at the parts' ends."""
+        found = {}
+
+        def keep(some: list[str], ids: np.ndarray, cuts: list[int]) -> None:
+            data, width = ids.tobytes(), ids.itemsize
+            found.update((part, data[width * a : width * b]) for part, a, b in zip(some, cuts, cuts[1:]))
+
+        plain, others = [p for p in parts if p.isalpha()], [p for p in parts if not p.isalpha()]
         for k in range(0, len(plain), 1000):
             some = plain[k : k + 1000]
             ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, self.dtype)
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(some):
-                self._remember(some, ids, [0, *ends.tolist()])
+                keep(some, ids, [0, *ends.tolist()])
             else:
                 others += some
         for k in range(0, len(others), 256):
             some = others[k : k + 256]
-            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            encoding = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
             starts = np.cumsum([0] + [len(w) + 1 for w in some])
-            begins = np.fromiter((o[0] for o in found.offsets), np.int64, len(found.offsets))
-            self._remember(some, np.array(found.ids, self.dtype), np.searchsorted(begins, starts).tolist())
-
-    def _remember(self, parts: list[str], ids: np.ndarray, cuts: list[int]) -> None:
-        data, width = ids.tobytes(), ids.itemsize
-        for part, a, b in zip(parts, cuts, cuts[1:]):
-            self.parts[part] = data[width * a : width * b]
+            begins = np.fromiter((o[0] for o in encoding.offsets), np.int64, len(encoding.offsets))
+            keep(some, np.array(encoding.ids, self.dtype), np.searchsorted(begins, starts).tolist())
+        return pa.array([found[part] for part in parts], pa.binary())
 
 
 def _word_ids(tokenizer_path: str, dtype: str) -> WordIds:
@@ -136,17 +158,27 @@ def _word_ids(tokenizer_path: str, dtype: str) -> WordIds:
     return getattr(kept, key)
 
 
+def _gathered(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of at least ``BATCH_BYTES``, but the last."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += part.nbytes
+        if size >= BATCH_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, dtype: str) -> DataFrame:
     def batches(parts):
         known = _word_ids(tokenizer_path, dtype)
         end = np.array([end_id], dtype).tobytes()
-        for part in parts:
+        for part in _gathered(parts):
+            ids = known.of_texts(part.column("text"), end)
             for k in range(0, part.num_rows, 500):
-                some = part.slice(k, 500)
-                # bytes.split() cuts at ASCII white space alone
-                texts = [(t or b"").split() for t in some.column("text").cast(pa.binary()).to_pylist()]
-                ids = [b"".join(found) + end for found in known.ids_of(texts)]
-                yield pa.RecordBatch.from_arrays([some.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").slice(k, 500), ids.slice(k, 500)], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(batches, "doc_id long, ids binary")
 
