@@ -42,9 +42,9 @@ MAGIC, BLOCK_IDS, MAX_BITS = b"PLTK1", 512, 17
 # Ids encoded at once, which bounds a task's memory.
 SLICE_IDS = 1 << 19
 # A worker that remembers more parts of words than this forgets those that the next texts lack.
-KEPT_PARTS = 1_000_000
-# Texts are tokenized together up to about this many bytes.
-BATCH_BYTES = 1 << 24
+KEPT_PARTS = 500_000
+# Texts are tokenized together up to about this many bytes; a worker needs some ten times as much for their words.
+BATCH_BYTES = 1 << 23
 # Punctuation that may close a word.
 CLOSING = ".,;:!?*#$%&"
 NO_ID = -(2**63)
@@ -107,11 +107,13 @@ class WordIds:
         if len(self.parts) > KEPT_PARTS:
             used = pc.is_in(self.parts, value_set=parts.dictionary)
             self.parts, self.part_ids = self.parts.filter(used), self.part_ids.filter(used)
-        new = parts.dictionary.filter(pc.invert(pc.is_in(parts.dictionary, value_set=self.parts)))
+        places = pc.fill_null(pc.index_in(parts.dictionary, value_set=self.parts), -1).to_numpy().copy()
+        unknown = places < 0
+        new = parts.dictionary.filter(pa.array(unknown))
+        places[unknown] = len(self.parts) + np.arange(len(new))
         self.parts = pa.concat_arrays([self.parts, new])
         self.part_ids = pa.concat_arrays([self.part_ids, self._tokenize(new.to_pylist())])
-        places = pc.index_in(parts.dictionary, value_set=self.parts).take(parts.indices)
-        return _joined(self.part_ids.take(places), np.arange(0, len(parts) + 1, 2))
+        return _joined(self.part_ids.take(pa.array(places).take(parts.indices)), np.arange(0, len(parts) + 1, 2))
 
     def _parts_of(self, words: pa.StringArray) -> pa.StringArray:
         """Two parts of each word: stem and closing punctuation if the stem has nothing but letters and digits, else the word and nothing."""
@@ -159,16 +161,24 @@ def _word_ids(tokenizer_path: str, dtype: str) -> WordIds:
 
 
 def _gathered(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in batches of at least ``BATCH_BYTES``, but the last."""
+    """The rows in batches of about ``BATCH_BYTES``: small ones are put together, large ones cut between texts."""
     held, size = [], 0
     for part in parts:
         held.append(part)
         size += part.nbytes
         if size >= BATCH_BYTES:
-            yield pa.concat_batches(held)
+            yield from _cut(pa.concat_batches(held))
             held, size = [], 0
     if held:
-        yield pa.concat_batches(held)
+        yield from _cut(pa.concat_batches(held))
+
+
+def _cut(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows in pieces; without its first text, none has more than ``BATCH_BYTES`` of text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(rows.column("text")), 0).to_numpy(), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // BATCH_BYTES)) + 1).tolist(), rows.num_rows]
+    for a, b in zip(cuts, cuts[1:]):
+        yield rows.slice(a, b - a)
 
 
 def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, dtype: str) -> DataFrame:
@@ -179,6 +189,7 @@ def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, dtype: str) ->
             ids = known.of_texts(part.column("text"), end)
             for k in range(0, part.num_rows, 500):
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").slice(k, 500), ids.slice(k, 500)], ["doc_id", "ids"])
+            pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(batches, "doc_id long, ids binary")
 

@@ -47,3 +47,16 @@ def test_bytes_that_are_not_text():
     texts = pa.array([broken], pa.binary()).view(pa.string())
     ids = WordIds(path, "<u2").of_texts(texts, b"")[0].as_py()
     assert np.frombuffer(ids, "<u2").tolist() == Tokenizer.from_file(path).encode(broken.decode("utf-8", "replace"), add_special_tokens=False).ids
+
+
+def test_texts_tokenized_together_are_bounded(monkeypatch):
+    monkeypatch.setattr(token_files, "BATCH_BYTES", 1000)
+    sizes = [300, 0, 5000, 10, None, 990, 400] * 20 + [20] * 500
+    rows = pa.record_batch({"doc_id": range(len(sizes)), "text": pa.array([n if n is None else "a" * n for n in sizes], pa.string())})
+    small = [rows.slice(k, 1) for k in range(640)]
+    for given in ([rows], small, [rows.slice(0, 0)], [rows.slice(5, 300), rows.slice(305)]):
+        pieces = list(token_files._gathered(iter(given)))
+        assert pa.Table.from_batches(pieces) == pa.Table.from_batches(given).combine_chunks()
+        for piece in pieces:
+            assert sum(len(text or "") for text in piece.column("text").to_pylist()[1:]) <= 1000
+    assert len(list(token_files._gathered(iter(small)))) < 200
