Replay filings in known_ttm as Arrow tables instead of pandas frames

Symptom: known_ttm spent most of its CPU time in Python, though a company's metric has only a few dozen filing days.
Evidence: the replay made a pandas frame for every filing day; at sf0.1 (84,769 rows) its stage took 15 of 18 s, and Python 1,492 of 1,794 CPU seconds per input GB.
Fix: each company's metric arrives as one Arrow table, whose rows are sorted once and replayed as plain values. Rules and results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1842 -> 414 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 145 -> 23 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 8126 -> 1224 s, shuffle 2.85 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 403 -> 51 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1520 -> 348 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 120 -> 19 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -8,8 +8,10 @@ compute. Later filings change no earlier row, so a backtest on these figures doe
 from __future__ import annotations
 
 import sys
+from itertools import groupby
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,17 +62,22 @@ def trailing_year(years: dict[int, float], quarters: dict[int, float]) -> tuple[
     return end, total
 
 
-def replayed(filings: pd.DataFrame) -> pd.DataFrame:
+def replayed(filings: pa.Table) -> pa.Table:
     """One company's metric on each filing day."""
     known, values, out = {}, {True: {}, False: {}}, []
-    for day, filed in filings.sort_values("filed").groupby("filed"):
-        for is_year, end, rank, value in zip(filed.is_year, filed.period_end, filed["rank"], filed.value):
-            # A later filing replaces an earlier one, unless that used a preferred alias.
-            if rank >= known.get((is_year, end), rank):
+    rows = sorted(zip(*(filings[c].to_pylist() for c in ("filed", "is_year", "period_end", "rank", "value"))))
+    for day, filed in groupby(rows, itemgetter(0)):
+        for _, is_year, end, rank, value in filed:
+            # A later filing replaces an earlier one, unless that used a preferred alias. An alias without a priority never counts.
+            if rank is not None and rank >= known.get((is_year, end), rank):
                 known[is_year, end], values[is_year][end] = rank, value
         out.append((day, *trailing_year(values[True], values[False])))
-    found = pd.DataFrame(out, columns=["known_on", "period_end", "ttm"])
-    return found.assign(cik=filings.cik.iloc[0], metric=filings.metric.iloc[0])
+    days, ends, ttm = zip(*out)
+    series = filings.select(["cik", "metric"]).slice(0, len(out))  # the same in all rows, of which there are as many as days or more
+    return pa.table({
+        "known_on": pa.array(days, pa.int32()), "period_end": pa.array(ends, pa.int32()), "ttm": pa.array(ttm, pa.float64(), from_pandas=True),
+        "cik": series["cik"], "metric": series["metric"],
+    })
 
 
 def known_ttm(facts: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -81,7 +88,7 @@ def known_ttm(facts: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     day = lambda c: F.unix_date(c).alias(c)
     rows = flow_facts(facts, catalogue).select("cik", "metric", "is_year", day("period_end"), day("filed"), "rank", "value")
-    found = rows.groupBy("cik", "metric").applyInPandas(replayed, "known_on int, period_end int, ttm double, cik long, metric string")
+    found = rows.groupBy("cik", "metric").applyInArrow(replayed, "known_on int, period_end int, ttm double, cik long, metric string")
     return found.select("cik", "metric", F.date_from_unix_date("known_on").alias("known_on"), F.date_from_unix_date("period_end").alias("period_end"), "ttm")
 
 

@@ -117,6 +117,24 @@ def test_known_figures_wait_for_their_filings(spark):
     assert trailing_year({}, {5: 1.0}) == (5, None)
 
 
+def test_known_figures_of_odd_rows(spark):
+    year, quarters = (D(2020, 1, 1), D(2020, 12, 31)), [(D(y, 1, 1), D(y, 3, 31)) for y in (2020, 2021)]
+    fact = lambda cik, span, value, filed, tag="Sales": (cik, "us-gaap", tag, "USD", 0, *span, value, "10-K", filed)
+    # Made up: a company without an id whose figure comes twice and later under an alias without a priority, and one with endless figures.
+    rows = [fact(None, year, 50.0, D(2021, 2, 20))] * 2 + [fact(None, year, 7.0, D(2021, 3, 1), "Unranked")]
+    rows += [fact(2, year, 50.0, D(2021, 2, 20)), *[fact(2, s, math.inf, D(2021, 5, 1)) for s in quarters], fact(2, quarters[0], 3.0, D(2021, 6, 1))]
+    facts = spark.createDataFrame(rows, "cik long, taxonomy string, tag string, unit string, list_pos long, period_start date, period_end date, value double, form string, filed date")
+    catalogue = spark.createDataFrame([("Sales", "revenue", 1, True), ("Unranked", "revenue", None, True)], "tag string, metric string, priority int, ttm boolean")
+    known = known_ttm(facts, catalogue)
+    assert {(r.cik, r.known_on): (r.metric, r.period_end, r.ttm) for r in known.collect()} == {
+        (None, D(2021, 2, 20)): ("revenue", year[1], 50.0), (None, D(2021, 3, 1)): ("revenue", year[1], 50.0), (2, D(2021, 2, 20)): ("revenue", year[1], 50.0),
+        (2, D(2021, 5, 1)): ("revenue", quarters[1][1], None), (2, D(2021, 6, 1)): ("revenue", quarters[1][1], math.inf),
+    }
+    assert known_ttm(facts.limit(0), catalogue).collect() == []
+    # Filings reach the replay as Arrow tables: a pandas frame for each filing day takes most of the time.
+    assert "FlatMapGroupsInArrow" in known._jdf.queryExecution().executedPlan().toString()
+
+
 def test_forecasts_beat_todays_volatility_and_ignore_the_future(spark, odd):
     prices = q.price_features(spark, odd)
     found = {(r.ticker, r.date): r for r in volatility_forecast(prices).collect()}
