Bring a period's filings together before the panel, for ttm_accuracy

Symptom: ttm_accuracy shuffles several times what it reads; the statement panel behind it was shuffled nearly whole just to be collapsed to one row per period.
Evidence: the panel's rows were spread by filing, so filings of one period never met before the next shuffle: it carried 260,945 rows and 13 MB at 10 times sf0.1, for 30,480 periods.
Fix: fundamentals_panel deals facts out by company and period and takes each metric with one aggregate instead of a two-step pivot, so period_collapse combines filings before it shuffles. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1773 -> 757 s, shuffle 1.58 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 134 -> 29 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 8472 -> 2162 s, shuffle 9.76 -> 9.04 GB, spill 0.17 -> 0.00 GB, read 1.73 -> 1.73 GB, longest task 378 -> 54 s, peak JVM execution memory of a task 2215 -> 1481 MB; with hot keys, at 1 GB of input CPU 1884 -> 646 s, shuffle 1.51 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 149 -> 22 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -102,12 +102,13 @@ def fundamentals_panel(facts: DataFrame, requests: DataFrame, metrics=METRICS) -
 
     ``facts`` comes from :func:`metric_facts`. Each metric holds its resolved tag's latest fact for that period end and
     form, filed that day.  The pivot runs per company before the request
-    join, and two tickers of one company both receive its rows.
+    join, and two tickers of one company both receive its rows. All filings of a company's period come to one task,
+    so that :func:`pitlake.operators.fundamentals.period_collapse` can combine them before it shuffles.
     """
+    by_period = facts.select("cik", "filed", "period_end", "form", "metric", "value").repartition("cik", "period_end")
     wide = (
-        facts.groupBy("cik", F.col("filed").alias("filing_date"), "period_end", "form")
-        .pivot("metric", list(metrics))
-        .agg(F.first("value"))
+        by_period.groupBy("cik", F.col("filed").alias("filing_date"), "period_end", "form")
+        .agg(*[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in metrics])
     )
     ok = (
         requests.where(F.col("status") == 200)
